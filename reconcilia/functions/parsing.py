@@ -95,3 +95,15 @@ def path_encode(c: Column | str) -> Column:
         F.lit("%7E"),
         F.lit("~"),
     )
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day of an instant in UTC, independent of the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """Start of the whole UTC hour holding an instant."""
+    micros_per_hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / micros_per_hour) * micros_per_hour)
