@@ -39,3 +39,15 @@ def duck001(sf001):
     from tests.compare import duck_connection
 
     return duck_connection(sf001)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """A tables folder with its DuckDB views: the regular tables and the odd copy
+    (nulls, repeated rows and repeated keys)."""
+    from tests.compare import duck_connection
+
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is not available")
+    return folder, duck_connection(folder)

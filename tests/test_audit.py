@@ -8,9 +8,10 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", sorted(AUDIT_FINAL))
-def test_audit_job_matches_sql(spark, sf001, duck001, name):
-    df = getattr(audit, name)(spark, sf001)
-    assert_same_rows(df, duck001, audit_sql(name))
+def test_audit_job_matches_sql(spark, tables, name):
+    folder, con = tables
+    df = getattr(audit, name)(spark, folder)
+    assert_same_rows(df, con, audit_sql(name))
 
 
 def test_email_cardinality_within_five_percent(spark, sf001, duck001):

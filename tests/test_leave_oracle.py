@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", sorted(LEAVE_FINAL))
-def test_leave_job_matches_pairwise_sql(spark, sf001, duck001, name):
-    df = getattr(leave, name)(spark, sf001)
-    assert_same_rows(df, duck001, leave_sql(name))
+def test_leave_job_matches_pairwise_sql(spark, tables, name):
+    folder, con = tables
+    df = getattr(leave, name)(spark, folder)
+    assert_same_rows(df, con, leave_sql(name))

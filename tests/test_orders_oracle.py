@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", sorted(ORDERS_FINAL))
-def test_order_job_matches_sql(spark, sf001, duck001, name):
-    df = getattr(orders, name)(spark, sf001)
-    assert_same_rows(df, duck001, orders_sql(name))
+def test_order_job_matches_sql(spark, tables, name):
+    folder, con = tables
+    df = getattr(orders, name)(spark, folder)
+    assert_same_rows(df, con, orders_sql(name))
