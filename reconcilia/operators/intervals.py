@@ -69,14 +69,23 @@ def overlap_reasons(
     """
     prof = start_profile(df, key, start, end)
     joined = df.join(prof, [key, start])
-    within = (F.col("_end_same_start") > F.col(end)) | F.coalesce(F.col("_reach_before") >= F.col(end), F.lit(False))
-    overlap = (
-        (F.col("_n_same_start") > 1)
+    reason = F.when(within_other(start, end), F.lit(within_label)).when(overlaps_other(start, end), F.lit(overlap_label))
+    return joined.select(*df.columns, reason.alias(out))
+
+
+def within_other(start: str, end: str) -> Column:
+    """Over a row joined to its ``start_profile``: it lies within another row of its key."""
+    return (F.col("_end_same_start") > F.col(end)) | F.coalesce(F.col("_reach_before") >= F.col(end), F.lit(False))
+
+
+def overlaps_other(start: str, end: str) -> Column:
+    """Over a row joined to its ``start_profile``: it overlaps another row of its key."""
+    return (
+        within_other(start, end)
+        | (F.col("_n_same_start") > 1)
         | F.coalesce(F.col("_reach_before") >= F.col(start), F.lit(False))
         | F.coalesce(F.col("_next_start") <= F.col(end), F.lit(False))
     )
-    reason = F.when(within, F.lit(within_label)).when(overlap, F.lit(overlap_label))
-    return joined.select(*df.columns, reason.alias(out))
 
 
 def overlap_spans(df: DataFrame, key: str, start: str, end: str) -> DataFrame:

@@ -22,7 +22,7 @@ rows that are actually written (``REPLACE``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,16 +105,23 @@ def history_overlap_pairs(validated: DataFrame, history: DataFrame) -> DataFrame
 
 
 def clash_summary(pairs: DataFrame) -> DataFrame:
-    """Per upload period: stored periods it overlaps and how many of those it only partly covers."""
+    """Per upload period: stored periods it overlaps, how many it only partly covers, and
+    the distinct stored periods it covers (``_covered``, bounded by the email's history)."""
+    covered = F.struct(F.col("old_dateInit").alias("dateInit"), F.col("old_dateEnd").alias("dateEnd"))
     return pairs.groupBy(*PERIOD_KEY).agg(
         F.count(F.lit(1)).alias("_n_clashes"),
         F.count_if(F.col("clash_type") == PARTIAL).alias("_n_partial"),
+        F.collect_set(F.when(F.col("clash_type") == COVERS, covered)).alias("_covered"),
     )
 
 
 def with_clashes(validated: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Validated rows with ``_n_clashes`` and ``_n_partial`` (zero when nothing overlaps)."""
-    return validated.join(clash_summary(pairs), PERIOD_KEY, "left").fillna(0, ["_n_clashes", "_n_partial"])
+    """Validated rows with ``_n_clashes``, ``_n_partial`` (zero when nothing overlaps) and ``_covered``."""
+    return (
+        validated.join(clash_summary(pairs), PERIOD_KEY, "left")
+        .fillna(0, ["_n_clashes", "_n_partial"])
+        .withColumn("_covered", F.coalesce(F.col("_covered"), F.array().cast("array<struct<dateInit:date,dateEnd:date>>")))
+    )
 
 
 def non_clashing(clashed: DataFrame) -> DataFrame:
@@ -200,22 +207,42 @@ class LeaveLoad:
         return balance_rows(resolve_ids(accepted, self.lookup, "inner"), self.as_of)
 
     def retired_keys(self, retire: str = "any_covering") -> DataFrame:
-        """Stored keys to delete besides the keys of accepted rows."""
-        covered = superseded_periods(self.pairs)
-        if retire == "accepted":
-            replacing = self.decisions.where(F.col("outcome") == REPLACE).select(*PERIOD_KEY)
-            covered = superseded_periods(self.pairs.join(replacing, PERIOD_KEY, "left_semi"))
-        elif retire != "any_covering":
-            raise ValueError(f"retire must be 'any_covering' or 'accepted', not {retire!r}")
-        return resolve_keys(covered, self.lookup)
+        """Stored keys to delete besides the keys of accepted rows.
+
+        ``any_covering``: periods covered by any validated row; ``accepted``:
+        periods covered by rows that are written (REPLACE).  Read from the
+        covered-period arrays of the decision table, so a staged decision
+        table is enough.
+        """
+        return resolve_keys(covered_periods(self.decisions, retire), self.lookup)
+
+    def with_decisions(self, decisions: DataFrame) -> "LeaveLoad":
+        """The same load reading a staged copy of its decision table."""
+        return replace(self, decisions=decisions)
+
+
+def covered_periods(decisions: DataFrame, retire: str = "any_covering") -> DataFrame:
+    """Distinct stored periods (by email) to retire, from the decision table."""
+    if retire == "any_covering":
+        rows = decisions.where(F.col("_covered").isNotNull())
+    elif retire == "accepted":
+        rows = decisions.where(F.col("outcome") == REPLACE)
+    else:
+        raise ValueError(f"retire must be 'any_covering' or 'accepted', not {retire!r}")
+    return rows.select("emailInput", F.explode("_covered").alias("_p")).select(
+        "emailInput", "_p.dateInit", "_p.dateEnd"
+    ).distinct()
 
 
 def decision_table(
     validation: DataFrame, clashed: DataFrame, lookup: DataFrame
 ) -> DataFrame:
     """One outcome per deduplicated row: the first of the validation reason,
-    HISTORY_CONFLICT, UNKNOWN_EMPLOYEE, REPLACE, INSERT."""
-    status = clashed.select(*PERIOD_KEY, "_n_clashes", "_n_partial")
+    HISTORY_CONFLICT, UNKNOWN_EMPLOYEE, REPLACE, INSERT.
+
+    Validated rows also carry ``_covered``, the stored periods they cover
+    (null for rows rejected by validation)."""
+    status = clashed.select(*PERIOD_KEY, "_n_clashes", "_n_partial", "_covered")
     known = lookup.select(F.col("_lookup_email").alias("emailInput"), F.lit(True).alias("_known")).distinct()
     outcome = F.coalesce(
         F.col("reason_code"),
@@ -227,7 +254,7 @@ def decision_table(
     return (
         validation.join(status, PERIOD_KEY, "left")
         .join(known, "emailInput", "left")
-        .select("source_file", "source_row", *CANDIDATE_COLUMNS, outcome.alias("outcome"))
+        .select("source_file", "source_row", *CANDIDATE_COLUMNS, outcome.alias("outcome"), "_covered")
     )
 
 

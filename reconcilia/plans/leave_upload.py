@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from reconcilia.functions.parsing import parse_date, parse_flag, parse_int, period_key
 from reconcilia.operators.dedup import keep_first
-from reconcilia.operators.intervals import overlap_counts, overlap_reasons, overlap_spans
+from reconcilia.operators.intervals import (
+    overlap_counts,
+    overlap_reasons,
+    overlap_spans,
+    overlaps_other,
+    start_profile,
+    within_other,
+)
 
 # Sheet header -> canonical column name, as the upload template names them.
 SHEET_COLUMNS = {
@@ -100,26 +107,30 @@ def overlap_candidates(dedup: DataFrame) -> DataFrame:
 def validation_outcomes(dedup: DataFrame) -> DataFrame:
     """Every deduplicated row with ``reason_code``: its first failing check, or null.
 
-    Rows with a null ``reason_code`` are the validated rows.
+    Rows with a null ``reason_code`` are the validated rows.  One left join
+    attaches the per-start sweep values (computed from the overlap
+    candidates only) to every row; the year rule then runs on the survivors
+    alone.
     """
     reason = "reason_code"
     ok = valid_period()
-    invalid = dedup.where(~ok).withColumn(reason, F.lit(INVALID_PERIOD))
-    no_email = dedup.where(ok & F.col("emailInput").isNull()).withColumn(reason, F.lit(MISSING_KEY))
-    flagged = overlap_reasons(
-        overlap_candidates(dedup), "emailInput", "dateInit", "dateEnd", BATCH_SUB_PERIOD, BATCH_OVERLAP, out=reason
+    candidate = ok & F.col("emailInput").isNotNull()
+    prof = start_profile(overlap_candidates(dedup), "emailInput", "dateInit", "dateEnd")
+    joined = dedup.join(prof, ["emailInput", "dateInit"], "left")
+    first = (
+        F.when(~ok, F.lit(INVALID_PERIOD))
+        .when(candidate & within_other("dateInit", "dateEnd"), F.lit(BATCH_SUB_PERIOD))
+        .when(candidate & overlaps_other("dateInit", "dateEnd"), F.lit(BATCH_OVERLAP))
+        .when(F.col("emailInput").isNull(), F.lit(MISSING_KEY))
     )
+    checked = joined.select(*dedup.columns, first.alias(reason))
     # The rows left after the overlap check are pairwise disjoint, so one
     # (email, year) group holds at most ~183 of them: the window is bounded.
     same_year = Window.partitionBy("emailInput", F.year("dateInit"))
-    survivors = flagged.where(F.col(reason).isNull()).withColumn(
+    survivors = checked.where(F.col(reason).isNull()).withColumn(
         reason, F.when(F.count(F.lit(1)).over(same_year) > 1, F.lit(DUPLICATE_YEAR))
     )
-    return (
-        invalid.unionByName(no_email)
-        .unionByName(flagged.where(F.col(reason).isNotNull()))
-        .unionByName(survivors)
-    )
+    return checked.where(F.col(reason).isNotNull()).unionByName(survivors)
 
 
 def rejects(outcomes: DataFrame, *codes: str) -> DataFrame:
