@@ -196,3 +196,15 @@ def leave_balance_load_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balance_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-by-key changes the load makes to the stored balances."""
     return L.change_log(read_table(spark, tables_dir, "leave_balances"), _load(spark, tables_dir))
+
+
+def upsert_balances_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert stand-in rows (every dated deduplicated row, per resolved id) by key, as a fresh snapshot."""
+    from reconcilia.session import fresh_path
+    from reconcilia.sinks.leave_apply import stand_in_rows, upsert_by_key
+
+    raw = _raw(spark, tables_dir)
+    rows = stand_in_rows(U.dedup_periods(U.typed_upload(raw)), read_table(spark, tables_dir, "employees"), L.default_as_of(raw))
+    path = fresh_path(spark, "balances-upsert")
+    upsert_by_key(read_table(spark, tables_dir, "leave_balances"), rows).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

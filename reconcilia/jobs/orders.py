@@ -107,3 +107,10 @@ def enrich_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.enrich_picks(
         O.build_orders(requests, picks, catalog), picks, catalog, read_table(spark, tables_dir, "fruit_responses")
     )
+
+
+def fetch_fruit_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch each distinct picked fruit's lookup URL once, on the executors; responses as rows."""
+    from reconcilia.sources.http import fetch_distinct
+
+    return fetch_distinct(FR.lookup_urls(read_table(spark, tables_dir, "smoothie_picks")), "url")

@@ -127,7 +127,12 @@ retired_safe AS (
   WHERE p.clash_type = 'SUPREMACIA' AND d.outcome = 'REPLACE'
 ),
 removed_keys AS (SELECT * FROM retired UNION SELECT employeeId, dateInit, dateEnd FROM to_save),
-removed_keys_safe AS (SELECT * FROM retired_safe UNION SELECT employeeId, dateInit, dateEnd FROM to_save)
+removed_keys_safe AS (SELECT * FROM retired_safe UNION SELECT employeeId, dateInit, dateEnd FROM to_save),
+stand_in AS (
+  SELECT l.employeeId, d.dateInit, d.dateEnd, d.daysPeriod, d.daysTaken, d.daysAvailable,
+    CAST(d.state AS INTEGER) AS state, (SELECT t FROM as_of) AS createdAt, (SELECT t FROM as_of) AS updatedAt
+  FROM dedup d JOIN lookup l ON l.lk = d.emailInput WHERE d.dateInit IS NOT NULL AND d.dateEnd IS NOT NULL
+)
 """
 
 _KEEP = "SELECT emailInput, dateInit, dateEnd, reason_code FROM validation WHERE reason_code = '{code}'"
@@ -200,6 +205,11 @@ LEAVE_FINAL = {
         "WHERE k.employeeId = b.employeeId AND k.dateInit = b.dateInit AND k.dateEnd = b.dateEnd) "
         "UNION ALL SELECT * FROM to_save"
     ),
+    "upsert_balances_by_key": (
+        f"SELECT {_BAL} FROM leave_balances b WHERE NOT EXISTS (SELECT 1 FROM stand_in s "
+        "WHERE s.employeeId = b.employeeId AND s.dateInit = b.dateInit AND s.dateEnd = b.dateEnd) "
+        "UNION ALL SELECT * FROM stand_in"
+    ),
     "leave_balance_load_safe": (
         f"SELECT {_BAL} FROM leave_balances b WHERE NOT EXISTS (SELECT 1 FROM removed_keys_safe k "
         "WHERE k.employeeId = b.employeeId AND k.dateInit = b.dateInit AND k.dateEnd = b.dateEnd) "
