@@ -115,21 +115,26 @@ def overlap_spans(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     return df.join(islands, [key, start]).select(*df.columns, "span_start", "span_end", F.col("span_size").cast("long"))
 
 
-def _at_least_counts(values: DataFrame, queries: DataFrame, key: str) -> DataFrame:
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _at_least_counts(values: DataFrame, queries: DataFrame, key: str | list[str]) -> DataFrame:
     """For each ``(key, q)`` of ``queries``, the number of ``values`` rows with ``v >= q``.
 
     ``values`` has columns ``key, v``; ``queries`` has ``key, q``.  One window
     partition per key holds the distinct values and distinct queries of that
     key only.
     """
-    hist = values.groupBy(key, "v").agg(F.count(F.lit(1)).alias("_w"))
-    qs = queries.select(key, F.col("q").alias("v")).distinct().withColumn("_w", F.lit(0).cast("long"))
+    keys = _keys(key)
+    hist = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_w"))
+    qs = queries.select(*keys, F.col("q").alias("v")).distinct().withColumn("_w", F.lit(0).cast("long"))
     both = hist.withColumn("_is_q", F.lit(0)).unionByName(qs.withColumn("_is_q", F.lit(1)))
-    w = Window.partitionBy(key).orderBy(F.col("v").desc(), F.col("_is_q").asc())
+    w = Window.partitionBy(*keys).orderBy(F.col("v").desc(), F.col("_is_q").asc())
     return (
         both.withColumn("_n", F.sum("_w").over(w.rowsBetween(*_UPTO)))
         .where(F.col("_is_q") == 1)
-        .select(key, F.col("v").alias("q"), F.col("_n").alias("n"))
+        .select(*keys, F.col("v").alias("q"), F.col("_n").alias("n"))
     )
 
 
@@ -138,57 +143,57 @@ def _bit_length(c: Column) -> Column:
     return F.when(c <= 0, F.lit(0)).otherwise(F.floor(F.log2(c)).cast("int") + 1)
 
 
-def dominance_counts(df: DataFrame, key: str, x: str, y: str, out: str) -> DataFrame:
-    """Count, for every row, the rows of its key with ``x' <= x`` and ``y' >= y``.
+def dominance_counts(df: DataFrame, key: str | list[str], x: str, y: str, out: str) -> DataFrame:
+    """Count, for every distinct ``(key, x, y)``, the rows of its key with ``x' <= x`` and ``y' >= y``.
 
-    The row itself is included.  ``x`` and ``y`` are integer columns.  This is
-    offline two-dimensional dominance counting done without pairing rows: the
-    distinct ``x`` values of a key are ranked and cut into Fenwick (binary
-    indexed) blocks; a prefix of ranks is the union of at most one block per
-    bit, so every count is a sum over ``O(log n)`` blocks of "how many ``y`` in
-    this block are at least ``y``".  Rows are aggregated per (block, ``y``)
-    before the per-block window, so each window partition holds at most the
-    distinct ``y`` values of one block, never the raw rows of a busy key.
+    The row itself is included.  ``x`` and ``y`` are integer columns.  Returns
+    ``key, x, y, out``.  This is offline two-dimensional dominance counting done
+    without pairing rows: the distinct ``x`` values of a key are ranked and cut
+    into Fenwick (binary indexed) blocks; a prefix of ranks is the union of at
+    most one block per bit, so every count is a sum over ``O(log n)`` blocks
+    of "how many ``y`` in this block are at least ``y``".  Rows are aggregated
+    per (block, ``y``) before the per-block window, so each window partition
+    holds at most the distinct ``y`` values of one block, never the raw rows
+    of a busy key.
     """
-    wk = Window.partitionBy(key)
+    keys = _keys(key)
+    wk = Window.partitionBy(*keys)
+    pts = df.groupBy(*keys, x, y).agg(F.count(F.lit(1)).alias("_w"))
     ranks = (
-        df.select(key, x)
+        pts.select(*keys, x)
         .distinct()
-        .select(
-            key,
-            x,
-            (F.dense_rank().over(wk.orderBy(x)) - 1).alias("_i"),
-        )
+        .select(*keys, x, (F.dense_rank().over(wk.orderBy(x)) - 1).alias("_i"))
         .withColumn("_levels", _bit_length(F.max("_i").over(wk) + 1))
     )
-    pts = df.groupBy(key, x, y).agg(F.count(F.lit(1)).alias("_w")).join(ranks, [key, x])
+    pts = pts.join(ranks, [*keys, x])
 
-    # Every point joins the block containing its rank on every level.
-    lvl = F.explode(F.sequence(F.lit(0), F.col("_levels")))
+    # Every point joins the block containing its rank on every level.  Prefix
+    # queries only ever read even-numbered blocks, so odd ones are skipped.
+    lvl = F.explode(F.sequence(F.lit(0), F.col("_levels") - 1))
     data = (
-        pts.select(key, y, "_w", "_i", lvl.alias("_lvl"))
-        .groupBy(key, "_lvl", F.expr("shiftright(_i, _lvl)").alias("_node"), y)
+        pts.select(*keys, y, "_w", "_i", lvl.alias("_lvl"))
+        .where(F.expr("shiftright(_i, _lvl) & 1") == 0)
+        .groupBy(*keys, "_lvl", F.expr("shiftright(_i, _lvl)").alias("_node"), y)
         .agg(F.sum("_w").alias("_w"))
     )
     # A prefix [0, i] is covered by the blocks ((i + 1) >> l) - 1 of the levels l
     # whose bit is set in i + 1.
     qexp = (
-        pts.select(key, x, y, "_i", lvl.alias("_lvl"))
+        pts.select(*keys, x, y, "_i", lvl.alias("_lvl"))
         .where(F.expr("shiftright(_i + 1, _lvl) & 1") == 1)
         .withColumn("_node", F.expr("shiftright(_i + 1, _lvl) - 1"))
     )
-    queries = qexp.select(key, "_lvl", "_node", y).distinct()
+    queries = qexp.select(*keys, "_lvl", "_node", y).distinct()
     both = data.withColumn("_is_q", F.lit(0)).unionByName(
         queries.withColumn("_w", F.lit(0).cast("long")).withColumn("_is_q", F.lit(1))
     )
-    w = Window.partitionBy(key, "_lvl", "_node").orderBy(F.col(y).desc(), F.col("_is_q").asc())
+    w = Window.partitionBy(*keys, "_lvl", "_node").orderBy(F.col(y).desc(), F.col("_is_q").asc())
     block_counts = (
         both.withColumn("_n", F.sum("_w").over(w.rowsBetween(*_UPTO)))
         .where(F.col("_is_q") == 1)
-        .select(key, "_lvl", "_node", y, "_n")
+        .select(*keys, "_lvl", "_node", y, "_n")
     )
-    totals = qexp.join(block_counts, [key, "_lvl", "_node", y]).groupBy(key, x, y).agg(F.sum("_n").alias(out))
-    return df.join(totals, [key, x, y])
+    return qexp.join(block_counts, [*keys, "_lvl", "_node", y]).groupBy(*keys, x, y).agg(F.sum("_n").alias(out))
 
 
 def overlap_counts(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -199,39 +204,55 @@ def overlap_counts(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     ``(key, start, end)`` with ``start <= end`` and a non-null key.
 
     ``n_overlapping`` = #(other end >= this start) - #(other start > this end),
-    two one-dimensional counts; the other two are dominance counts.
+    two one-dimensional counts; the other two are dominance counts (the
+    second one on negated days).  Both directions of each kind run stacked in
+    one pass, keyed by (key, direction), and all four counts come back to the
+    rows through a single join.
     """
     days = df.select(key, start, end, F.unix_date(start).alias("_s"), F.unix_date(end).alias("_e"))
+    d = F.col("_dir")
 
-    ends_from = _at_least_counts(
-        days.select(key, F.col("_e").alias("v")), days.select(key, F.col("_s").alias("q")), key
-    ).withColumnRenamed("q", "_s").withColumnRenamed("n", "_ends_from")
-    starts_after = _at_least_counts(
-        days.select(key, F.col("_s").alias("v")), days.select(key, (F.col("_e") + 1).alias("q")), key
-    ).select(key, (F.col("q") - 1).alias("_e"), F.col("n").alias("_starts_after"))
+    # 1-D: direction 0 counts ends >= start; direction 1 counts starts >= end + 1.
+    values = days.select(key, F.lit(0).alias("_dir"), F.col("_e").alias("v")).unionByName(
+        days.select(key, F.lit(1).alias("_dir"), F.col("_s").alias("v"))
+    )
+    queries = days.select(key, F.lit(0).alias("_dir"), F.col("_s").alias("q")).unionByName(
+        days.select(key, F.lit(1).alias("_dir"), (F.col("_e") + 1).alias("q"))
+    )
+    one_d = _at_least_counts(values, queries, [key, "_dir"]).select(
+        key, d, F.col("q").alias("_a"), F.lit(0).alias("_b"), "n"
+    )
 
-    within = dominance_counts(days.select(key, "_s", "_e"), key, "_s", "_e", "_n_within")
-    containing = dominance_counts(
-        days.select(key, "_s", "_e", (-F.col("_s")).alias("_ns"), (-F.col("_e")).alias("_ne")),
-        key,
-        "_ns",
-        "_ne",
-        "_n_containing",
-    ).select(key, "_s", "_e", "_n_containing")
+    # 2-D: direction 2 counts rows containing this one, direction 3 (negated
+    # days) rows lying within it.
+    points = days.select(key, F.lit(2).alias("_dir"), F.col("_s").alias("_a"), F.col("_e").alias("_b")).unionByName(
+        days.select(key, F.lit(3).alias("_dir"), (-F.col("_s")).alias("_a"), (-F.col("_e")).alias("_b"))
+    )
+    two_d = dominance_counts(points, [key, "_dir"], "_a", "_b", "n")
 
-    return (
-        days.join(ends_from, [key, "_s"])
-        .join(starts_after, [key, "_e"])
-        .join(within.select(key, "_s", "_e", "_n_within"), [key, "_s", "_e"])
-        .join(containing, [key, "_s", "_e"])
-        .select(
-            key,
-            start,
-            end,
-            (F.col("_ends_from") - F.col("_starts_after") - 1).cast("long").alias("n_overlapping"),
-            (F.col("_n_within") - 1).cast("long").alias("n_within"),
-            (F.col("_n_containing") - 1).cast("long").alias("n_containing"),
-        )
+    lookups = one_d.unionByName(two_d.select(key, d, "_a", "_b", "n"))
+    probes = days.select(
+        key,
+        start,
+        end,
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("_dir"), F.col("_s").alias("_a"), F.lit(0).alias("_b")),
+                F.struct(F.lit(1).alias("_dir"), (F.col("_e") + 1).alias("_a"), F.lit(0).alias("_b")),
+                F.struct(F.lit(2).alias("_dir"), F.col("_s").alias("_a"), F.col("_e").alias("_b")),
+                F.struct(F.lit(3).alias("_dir"), (-F.col("_s")).alias("_a"), (-F.col("_e")).alias("_b")),
+            )
+        ).alias("_p"),
+    ).select(key, start, end, "_p.*")
+    joined = probes.join(lookups, [key, "_dir", "_a", "_b"])
+
+    def pick(direction: int) -> Column:
+        return F.sum(F.when(d == direction, F.col("n")).otherwise(0))
+
+    return joined.groupBy(key, start, end).agg(
+        (pick(0) - pick(1) - 1).cast("long").alias("n_overlapping"),
+        (pick(2) - 1).cast("long").alias("n_within"),
+        (pick(3) - 1).cast("long").alias("n_containing"),
     )
 
 
