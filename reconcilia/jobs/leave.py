@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconcilia.plans import leave_load as L
 from reconcilia.plans import leave_upload as U
+from reconcilia.sinks.files import stage
 from reconcilia.sources.tables import read_table
 
 
@@ -17,11 +18,13 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "leave_uploads")
 
 
-def _load(spark: SparkSession, tables_dir: str) -> L.LeaveLoad:
+def _load(spark: SparkSession, tables_dir: str, staged: bool = False) -> L.LeaveLoad:
+    """The load's plans; ``staged`` stores validation and decisions once for jobs with several outputs."""
     return L.plan_load(
         _raw(spark, tables_dir),
         read_table(spark, tables_dir, "leave_balances"),
         read_table(spark, tables_dir, "employees"),
+        materialize=(lambda df, label: stage(spark, df, label)) if staged else None,
     )
 
 
@@ -156,46 +159,46 @@ def leave_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per reason code."""
     from pyspark.sql import functions as F
 
-    return _load(spark, tables_dir).ledger().groupBy("reason_code").agg(F.count(F.lit(1)).alias("rows"))
+    return _load(spark, tables_dir, staged=True).ledger().groupBy("reason_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def load_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retired keys, accepted rows and rejected rows of the load."""
-    return L.outcome_counts(_load(spark, tables_dir))
+    return L.outcome_counts(_load(spark, tables_dir, staged=True))
 
 
 def balance_rows_to_save(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows in the stored layout, one per resolved employee id."""
-    return _load(spark, tables_dir).rows_to_save()
+    return _load(spark, tables_dir, staged=True).rows_to_save()
 
 
 def delete_balances_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows left after deleting retired keys and the keys of incoming rows."""
-    load = _load(spark, tables_dir)
+    load = _load(spark, tables_dir, staged=True)
     keys = load.retired_keys().unionByName(load.rows_to_save().select(*L.BALANCE_KEY))
     return L.delete_by_keys(read_table(spark, tables_dir, "leave_balances"), keys)
 
 
 def append_balance_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows plus the accepted rows, as a bag."""
-    load = _load(spark, tables_dir)
+    load = _load(spark, tables_dir, staged=True)
     stored = read_table(spark, tables_dir, "leave_balances").select(*L.BALANCE_COLUMNS)
     return stored.unionByName(load.rows_to_save())
 
 
 def leave_balance_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balances table after the load, retiring every covered stored period."""
-    return L.new_balances(_load(spark, tables_dir), read_table(spark, tables_dir, "leave_balances"), "any_covering")
+    return L.new_balances(_load(spark, tables_dir, staged=True), read_table(spark, tables_dir, "leave_balances"), "any_covering")
 
 
 def leave_balance_load_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balances table after the load, retiring periods only for written rows."""
-    return L.new_balances(_load(spark, tables_dir), read_table(spark, tables_dir, "leave_balances"), "accepted")
+    return L.new_balances(_load(spark, tables_dir, staged=True), read_table(spark, tables_dir, "leave_balances"), "accepted")
 
 
 def balance_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-by-key changes the load makes to the stored balances."""
-    return L.change_log(read_table(spark, tables_dir, "leave_balances"), _load(spark, tables_dir))
+    return L.change_log(read_table(spark, tables_dir, "leave_balances"), _load(spark, tables_dir, staged=True))
 
 
 def upsert_balances_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

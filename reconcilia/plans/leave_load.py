@@ -22,6 +22,7 @@ rows that are actually written (``REPLACE``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -282,16 +283,28 @@ def default_as_of(raw: DataFrame) -> Column:
     return raw.select(F.max("file_modified_at")).scalar()
 
 
-def plan_load(raw: DataFrame, balances: DataFrame, employees: DataFrame, as_of: Column | None = None) -> LeaveLoad:
-    """Build every plan of one leave load over a raw upload (all its rows form one upload)."""
+def plan_load(
+    raw: DataFrame,
+    balances: DataFrame,
+    employees: DataFrame,
+    as_of: Column | None = None,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> LeaveLoad:
+    """Build every plan of one leave load over a raw upload (all its rows form one upload).
+
+    ``materialize(df, label)``, when given, stores the validation and decision
+    tables once (for example as Parquet in the shared work folder) so that
+    the several outputs of a load read them instead of recomputing them.
+    """
+    keep = materialize or (lambda df, label: df)
     dedup = dedup_periods(typed_upload(raw))
-    validation = validation_outcomes(dedup)
+    validation = keep(validation_outcomes(dedup), "validation")
     validated = validated_rows(validation)
     history = history_with_emails(balances, employees)
     pairs = history_overlap_pairs(validated, history)
     clashed = with_clashes(validated, pairs)
     lookup = employee_lookup(employees)
-    decisions = decision_table(validation, clashed, lookup)
+    decisions = keep(decision_table(validation, clashed, lookup), "decisions")
     return LeaveLoad(
         dedup=dedup,
         validation=validation,
