@@ -80,3 +80,8 @@ def raw_reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discover_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upload workbooks in the drop folder listing; fails when there is none."""
     return require_uploads(discover_uploads(read_table(spark, tables_dir, "drop_files")))
+
+
+def yearly_balance_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and year: stored periods, active ones and day totals."""
+    return A.yearly_balance_totals(read_table(spark, tables_dir, "leave_balances"))

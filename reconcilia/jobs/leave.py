@@ -211,3 +211,8 @@ def upsert_balances_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_path(spark, "balances-upsert")
     upsert_by_key(read_table(spark, tables_dir, "leave_balances"), rows).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def upload_history_clash_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validated upload period: stored periods of its email it overlaps, covers and partly covers."""
+    return L.clash_counts(_load(spark, tables_dir).clashed)

@@ -202,3 +202,18 @@ def raw_rejects(raw: DataFrame, typed: DataFrame, decisions: DataFrame) -> DataF
     return cells.join(hits, ["source_file", "source_row"]).select(
         "source_file", "source_row", *SHEET_COLUMNS, "reason_code", "is_kept"
     )
+
+
+def yearly_balance_totals(balances: DataFrame) -> DataFrame:
+    """Per employee and start year of the stored periods: periods, active periods and day totals.
+
+    Stored rows kept twice count twice, as they do in the table; null counts
+    are left out of the sums.
+    """
+    return balances.groupBy("employeeId", F.year("dateInit").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_periods"),
+        F.count_if(F.col("state") == 1).alias("n_active"),
+        F.sum("daysPeriod").alias("days_granted"),
+        F.sum("daysTaken").alias("days_taken"),
+        F.sum("daysAvailable").alias("days_available"),
+    )

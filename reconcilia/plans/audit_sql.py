@@ -86,6 +86,11 @@ AUDIT_FINAL = {
         "AND t.dateInit IS NOT DISTINCT FROM d.dateInit AND t.dateEnd IS NOT DISTINCT FROM d.dateEnd "
         "WHERE d.outcome NOT IN ('INSERT', 'REPLACE')"
     ),
+    "yearly_balance_totals": (
+        "SELECT employeeId, year(dateInit) AS year, count(*) AS n_periods, count(*) FILTER (WHERE state = 1) AS n_active, "
+        "sum(daysPeriod) AS days_granted, sum(daysTaken) AS days_taken, sum(daysAvailable) AS days_available "
+        "FROM leave_balances GROUP BY 1, 2"
+    ),
     "discover_upload_files": (
         "SELECT path, length, modified_at FROM drop_files "
         "WHERE lower(regexp_extract(path, '([^/]*)$', 1)) LIKE '%plantilla%' "

@@ -359,3 +359,13 @@ def outcome_counts(load: LeaveLoad, retire: str = "any_covering") -> DataFrame:
         load.rows_to_save().select(F.count(F.lit(1))).scalar().alias("accepted_rows"),
         load.ledger().select(F.count(F.lit(1))).scalar().alias("rejected_rows"),
     )
+
+
+def clash_counts(clashed: DataFrame) -> DataFrame:
+    """Per validated row: stored periods it overlaps, fully covers and only partly covers."""
+    return clashed.select(
+        *PERIOD_KEY,
+        F.col("_n_clashes").cast("long").alias("n_overlapped"),
+        F.size("_covered").cast("long").alias("n_covered"),
+        F.col("_n_partial").cast("long").alias("n_partial"),
+    )

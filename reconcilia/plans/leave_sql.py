@@ -210,6 +210,13 @@ LEAVE_FINAL = {
         "WHERE s.employeeId = b.employeeId AND s.dateInit = b.dateInit AND s.dateEnd = b.dateEnd) "
         "UNION ALL SELECT * FROM stand_in"
     ),
+    "upload_history_clash_counts": (
+        "SELECT v.emailInput, v.dateInit, v.dateEnd, coalesce(s.n_clash, 0) AS n_overlapped, "
+        "(SELECT count(DISTINCT (p.old_dateInit, p.old_dateEnd)) FROM pairs p WHERE p.emailInput = v.emailInput "
+        " AND p.dateInit = v.dateInit AND p.dateEnd = v.dateEnd AND p.clash_type = 'SUPREMACIA') AS n_covered, "
+        "coalesce(s.n_partial, 0) AS n_partial FROM validated v "
+        "LEFT JOIN status s ON s.emailInput = v.emailInput AND s.dateInit = v.dateInit AND s.dateEnd = v.dateEnd"
+    ),
     "leave_balance_load_safe": (
         f"SELECT {_BAL} FROM leave_balances b WHERE NOT EXISTS (SELECT 1 FROM removed_keys_safe k "
         "WHERE k.employeeId = b.employeeId AND k.dateInit = b.dateInit AND k.dateEnd = b.dateEnd) "
