@@ -53,8 +53,13 @@ def batch_overlap_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per period: counts of same-email periods it overlaps, lies within and contains."""
-    return U.batch_overlap_counts(_dedup(spark, tables_dir))
+    """Per period: counts of same-email periods it overlaps, lies within and contains.
+
+    The candidate periods feed many branches of the counting plan, so they
+    are staged once instead of re-parsing the upload in each branch.
+    """
+    candidates = stage(spark, U.overlap_candidates(_dedup(spark, tables_dir)).select(*U.PERIOD_KEY), "overlap-candidates")
+    return U.batch_overlap_counts(candidates)
 
 
 def upload_overlap_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
