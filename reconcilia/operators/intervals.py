@@ -266,3 +266,55 @@ def overlapping(
 def covers(a_start: Column, a_end: Column, b_start: Column, b_end: Column) -> Column:
     """``a`` covers ``b`` when it starts no later and ends no earlier (equality included)."""
     return (a_start <= b_start) & (a_end >= b_end)
+
+
+def binned_overlap_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    bin_days: int = 32,
+    max_bins: int = 256,
+) -> DataFrame:
+    """All (left, right) row pairs of one key whose periods overlap, without comparing all pairs.
+
+    ``left`` and ``right`` carry ``key``, ``start``, ``end`` (dates) plus any
+    payload; the result has the left columns prefixed ``l_`` and the right
+    ones ``r_``.  Each period is copied into the ``bin_days``-day bins it
+    touches and rows meet only inside a shared bin, so the rows compared are
+    those touching the same few weeks, not every pair of a busy key.  A pair
+    is kept only in the bin holding the later of the two starts (a day both
+    periods contain), so it comes out once.  Periods spanning more than
+    ``max_bins`` bins (garbage dates spanning centuries) are joined
+    separately by key and range; they are few by nature.
+    """
+
+    def prep(df: DataFrame, p: str) -> DataFrame:
+        cols = [F.col(c).alias(f"{p}{c}") for c in df.columns]
+        first = F.floor(F.unix_date(start) / bin_days).cast("long")
+        last = F.floor(F.unix_date(end) / bin_days).cast("long")
+        return df.select(*cols, first.alias(f"{p}_b0"), last.alias(f"{p}_b1"))
+
+    lp, rp = prep(left, "l_"), prep(right, "r_")
+
+    def is_long(p: str) -> Column:
+        return (F.col(f"{p}_b1") - F.col(f"{p}_b0")) >= max_bins
+
+    overlap = overlapping(F.col(f"l_{start}"), F.col(f"l_{end}"), F.col(f"r_{start}"), F.col(f"r_{end}"))
+    same_key = F.col(f"l_{key}") == F.col(f"r_{key}")
+    out_cols = [f"l_{c}" for c in left.columns] + [f"r_{c}" for c in right.columns]
+
+    def binned(df: DataFrame, p: str) -> DataFrame:
+        return df.where(~is_long(p)).withColumn(f"{p}_bin", F.explode(F.sequence(F.col(f"{p}_b0"), F.col(f"{p}_b1"))))
+
+    later_start_bin = F.floor(F.unix_date(F.greatest(F.col(f"l_{start}"), F.col(f"r_{start}"))) / bin_days)
+    short = (
+        binned(lp, "l_")
+        .join(binned(rp, "r_"), same_key & (F.col("l__bin") == F.col("r__bin")))
+        .where(overlap & (F.col("l__bin") == later_start_bin))
+        .select(*out_cols)
+    )
+    long_left = lp.where(is_long("l_")).join(rp, same_key & overlap).select(*out_cols)
+    long_right = lp.where(~is_long("l_")).join(rp.where(is_long("r_")), same_key & overlap).select(*out_cols)
+    return short.unionByName(long_left).unionByName(long_right)

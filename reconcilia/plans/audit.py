@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconcilia.functions.parsing import fold_text
-from reconcilia.operators.intervals import overlap_spans, overlapping
+from reconcilia.operators.intervals import binned_overlap_pairs, overlap_spans, overlapping
 from reconcilia.plans.leave_load import BALANCE_KEY, employee_lookup
 from reconcilia.plans.leave_upload import COUNT_COLUMNS, PERIOD_KEY, SHEET_COLUMNS, valid_period
 
@@ -59,25 +59,48 @@ def shared_emails(employees: DataFrame) -> DataFrame:
 def stored_overlaps(balances: DataFrame) -> DataFrame:
     """Pairs of different stored keys of one employee whose periods overlap, each pair once.
 
-    The output is the pair list itself; the join compares periods within one
-    employee only, whose stored history is a handful of periods per year.
+    The output is the pair list itself; a binned interval join keeps the
+    comparisons to periods touching the same weeks, so an employee with a
+    very long history is not compared pair by pair.
     """
-    keys = balances.select(*BALANCE_KEY).distinct()
-    a, b = keys.alias("a"), keys.alias("b")
-    before = (F.col("a.dateInit") < F.col("b.dateInit")) | (
-        (F.col("a.dateInit") == F.col("b.dateInit")) & (F.col("a.dateEnd") < F.col("b.dateEnd"))
-    )
-    cond = (
+    keys = balances.select(*BALANCE_KEY).distinct().where(F.col("dateInit") <= F.col("dateEnd"))
+    odd = balances.select(*BALANCE_KEY).distinct().where(F.col("dateInit") > F.col("dateEnd"))
+    pairs = binned_overlap_pairs(keys, keys, "employeeId", "dateInit", "dateEnd")
+    before = (F.col("l_dateInit") < F.col("r_dateInit")) | (
+        (F.col("l_dateInit") == F.col("r_dateInit")) & (F.col("l_dateEnd") < F.col("r_dateEnd"))
+    )
+    # Reversed stored periods never overlap anything under the closed-range
+    # rule except through their own bounds; compare them directly (they are rare).
+    a, b = odd.alias("a"), balances.select(*BALANCE_KEY).distinct().alias("b")
+    reversed_pairs = a.join(
+        b,
         (F.col("a.employeeId") == F.col("b.employeeId"))
-        & before
         & overlapping(F.col("a.dateInit"), F.col("a.dateEnd"), F.col("b.dateInit"), F.col("b.dateEnd"))
+        & ((F.col("a.dateInit") != F.col("b.dateInit")) | (F.col("a.dateEnd") != F.col("b.dateEnd"))),
+    ).select(
+        F.col("a.employeeId").alias("l_employeeId"),
+        F.col("a.dateInit").alias("l_dateInit"),
+        F.col("a.dateEnd").alias("l_dateEnd"),
+        F.col("b.employeeId").alias("r_employeeId"),
+        F.col("b.dateInit").alias("r_dateInit"),
+        F.col("b.dateEnd").alias("r_dateEnd"),
+    )
+    both_ways = reversed_pairs.unionByName(
+        reversed_pairs.select(
+            *[F.col(f"r_{c}").alias(f"l_{c}") for c in BALANCE_KEY], *[F.col(f"l_{c}").alias(f"r_{c}") for c in BALANCE_KEY]
+        )
     )
-    return a.join(b, cond).select(
-        F.col("a.employeeId").alias("employeeId"),
-        F.col("a.dateInit").alias("dateInit_a"),
-        F.col("a.dateEnd").alias("dateEnd_a"),
-        F.col("b.dateInit").alias("dateInit_b"),
-        F.col("b.dateEnd").alias("dateEnd_b"),
+    return (
+        pairs.where(before)
+        .unionByName(both_ways.where(before))
+        .distinct()
+        .select(
+            F.col("l_employeeId").alias("employeeId"),
+            F.col("l_dateInit").alias("dateInit_a"),
+            F.col("l_dateEnd").alias("dateEnd_a"),
+            F.col("r_dateInit").alias("dateInit_b"),
+            F.col("r_dateEnd").alias("dateEnd_b"),
+        )
     )
 
 

@@ -70,3 +70,19 @@ def test_spans_match_pairwise_chains(spark, rows, parts):
     df = _frame(spark, rows, parts)
     got = {(r.k, r.s, r.e): (r.span_start, r.span_end, r.span_size) for r in overlap_spans(df, "k", "s", "e").collect()}
     assert got == _spans(rows)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=periods, bin_days=st.integers(1, 9), max_bins=st.integers(1, 6))
+def test_binned_pairs_match_pairwise(spark, rows, bin_days, max_bins):
+    from reconcilia.operators.intervals import binned_overlap_pairs
+
+    df = _frame(spark, rows, 2)
+    got = sorted(
+        (r.l_k, r.l_s, r.l_e, r.r_s, r.r_e)
+        for r in binned_overlap_pairs(df, df, "k", "s", "e", bin_days, max_bins).collect()
+    )
+    want = sorted(
+        (k, s, e, s2, e2) for k, s, e in rows for k2, s2, e2 in rows if k == k2 and s <= e2 and s2 <= e
+    )
+    assert got == want
