@@ -114,3 +114,19 @@ def fetch_fruit_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reconcilia.sources.http import fetch_distinct
 
     return fetch_distinct(FR.lookup_urls(read_table(spark, tables_dir, "smoothie_picks")), "url")
+
+
+def write_smoothie_orders(spark: SparkSession, tables_dir: str, orders_path: str, rejects_path: str) -> tuple[bool, bool]:
+    """Append the written orders and the rejected requests (with their reason) to their tables.
+
+    The selection checks are staged once and both outputs are filters of them.
+    """
+    from pyspark.sql import functions as F
+
+    from reconcilia.sinks.append import write_orders
+    from reconcilia.sinks.files import stage
+
+    checked = stage(spark, O.check_selections(*_tables(spark, tables_dir)), "selection-checks")
+    orders = checked.where(F.col("valid") & F.col("submitted")).select("order_id", "ingredients", "name_on_order")
+    rejects = checked.where(~F.col("valid")).select("order_id", "submitted", O.first_failed_rule(checked).alias("reason_code"))
+    return write_orders(orders, rejects, orders_path, rejects_path)

@@ -334,13 +334,18 @@ def new_balances(load: LeaveLoad, balances: DataFrame, retire: str = "any_coveri
     return replace_by_key(balances, load.rows_to_save(), load.retired_keys(retire))
 
 
-def change_log(before: DataFrame, load: LeaveLoad, retire: str = "any_covering") -> DataFrame:
-    """Key-by-key changes of a load: INSERTED, REWRITTEN or RETIRED, with stored rows removed."""
-    rows = load.rows_to_save().select(*BALANCE_KEY).distinct().withColumn("_gets_row", F.lit(True))
-    removed_keys = load.retired_keys(retire).unionByName(rows.select(*BALANCE_KEY)).distinct()
+def changes_between(before: DataFrame, rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """Key-by-key changes of applying ``rows`` and ``retired`` keys to ``before``.
+
+    INSERTED (no stored row, receives one), REWRITTEN (stored rows replaced by
+    an accepted row) or RETIRED (stored rows removed, no accepted row), with
+    the number of stored rows removed.  Untouched keys are absent.
+    """
+    gets = rows.select(*BALANCE_KEY).distinct().withColumn("_gets_row", F.lit(True))
+    removed_keys = retired.select(*BALANCE_KEY).unionByName(gets.select(*BALANCE_KEY)).distinct()
     stored = before.groupBy(*BALANCE_KEY).agg(F.count(F.lit(1)).alias("_stored"))
     removed = stored.join(removed_keys, BALANCE_KEY, "left_semi")
-    changed = removed.join(rows, BALANCE_KEY, "full_outer")
+    changed = removed.join(gets, BALANCE_KEY, "full_outer")
     change = (
         F.when(F.col("_gets_row") & F.col("_stored").isNull(), F.lit("INSERTED"))
         .when(F.col("_gets_row"), F.lit("REWRITTEN"))
@@ -351,6 +356,11 @@ def change_log(before: DataFrame, load: LeaveLoad, retire: str = "any_covering")
     )
 
 
+def change_log(before: DataFrame, load: LeaveLoad, retire: str = "any_covering") -> DataFrame:
+    """Key-by-key changes a load makes to the stored balances."""
+    return changes_between(before, load.rows_to_save(), load.retired_keys(retire))
+
+
 def outcome_counts(load: LeaveLoad, retire: str = "any_covering") -> DataFrame:
     """One row: retired keys, accepted rows and rejected rows, as scalar subqueries."""
     spark = load.dedup.sparkSession

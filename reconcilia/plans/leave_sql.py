@@ -217,6 +217,16 @@ LEAVE_FINAL = {
         "coalesce(s.n_partial, 0) AS n_partial FROM validated v "
         "LEFT JOIN status s ON s.emailInput = v.emailInput AND s.dateInit = v.dateInit AND s.dateEnd = v.dateEnd"
     ),
+    "balance_change_log": (
+        "SELECT k.employeeId, k.dateInit, k.dateEnd, "
+        "CASE WHEN s.n IS NULL THEN 'INSERTED' WHEN g.employeeId IS NOT NULL THEN 'REWRITTEN' ELSE 'RETIRED' END AS change, "
+        "coalesce(s.n, 0) AS removed_rows FROM removed_keys k "
+        "LEFT JOIN (SELECT employeeId, dateInit, dateEnd, count(*) AS n FROM leave_balances GROUP BY 1, 2, 3) s "
+        "ON s.employeeId = k.employeeId AND s.dateInit = k.dateInit AND s.dateEnd = k.dateEnd "
+        "LEFT JOIN (SELECT DISTINCT employeeId, dateInit, dateEnd FROM to_save) g "
+        "ON g.employeeId = k.employeeId AND g.dateInit = k.dateInit AND g.dateEnd = k.dateEnd "
+        "WHERE s.n IS NOT NULL OR g.employeeId IS NOT NULL"
+    ),
     "leave_balance_load_safe": (
         f"SELECT {_BAL} FROM leave_balances b WHERE NOT EXISTS (SELECT 1 FROM removed_keys_safe k "
         "WHERE k.employeeId = b.employeeId AND k.dateInit = b.dateInit AND k.dateEnd = b.dateEnd) "

@@ -65,3 +65,28 @@ def test_upsert_twice_equals_once(spark):
     twice = upsert_by_key(spark.createDataFrame(once.collect(), once.schema), rows)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.where(F.col("employeeId") == 1).count() == 1
+
+
+def test_order_outputs_are_appended(spark, sf0001, tmp_path):
+    from reconcilia.jobs import orders
+
+    o, r = str(tmp_path / "orders"), str(tmp_path / "rejects")
+    assert orders.write_smoothie_orders(spark, sf0001, o, r) == (True, True)
+    assert spark.read.parquet(o).count() == orders.build_smoothie_orders(spark, sf0001).count()
+    assert spark.read.parquet(r).count() == orders.smoothie_order_rejects(spark, sf0001).count()
+
+
+def test_change_log_is_appended_with_the_run_time(spark, tmp_path):
+    stored = spark.createDataFrame([(1, dt.date(2024, 1, 1), dt.date(2024, 6, 30), 1, 1, 0, 1, T0, T0)], BAL)
+    employees = spark.createDataFrame([(1, "a@x")], "employeeId long, email string")
+    # Made-up upload covering the stored period.
+    raw = spark.createDataFrame(
+        [("f", 2, T0, "a@x", "2024-01-01", "2024-12-31", "1", "0", "1", "1", None)],
+        "source_file string, source_row long, file_modified_at timestamp, Email_Empleado string, "
+        "Fecha_Inicio_Periodo string, Fecha_Fin_Periodo string, Dias_Asignados string, Dias_Tomados string, "
+        "Dias_Disponibles string, Estado_Registro string, Comentario string",
+    )
+    log_path = str(tmp_path / "changes")
+    apply_load(spark, raw, stored, employees, str(tmp_path / "s1"), change_log_path=log_path)
+    rows = sorted((r.change, r.removed_rows, r.as_of) for r in spark.read.parquet(log_path).collect())
+    assert rows == [("INSERTED", 0, T0), ("RETIRED", 1, T0)]
