@@ -1,6 +1,7 @@
 """Plan shape of every batch job: no Cartesian products, no nested-loop joins,
 no window over an unpartitioned frame, filters and pruning reaching the scans."""
 
+import inspect
 import re
 
 import pytest
@@ -11,7 +12,10 @@ JOBS = {
     name: getattr(mod, name)
     for mod in (leave, orders, audit)
     for name in dir(mod)
-    if not name.startswith("_") and callable(getattr(mod, name)) and getattr(getattr(mod, name), "__module__", "") == mod.__name__
+    if not name.startswith("_")
+    and callable(getattr(mod, name))
+    and getattr(getattr(mod, name), "__module__", "") == mod.__name__
+    and list(inspect.signature(getattr(mod, name)).parameters) == ["spark", "tables_dir"]
 }
 # Jobs whose work is writing or fetching rather than planning.
 SKIP = {"fetch_fruit_json", "upsert_balances_by_key"}
