@@ -86,3 +86,24 @@ def test_binned_pairs_match_pairwise(spark, rows, bin_days, max_bins):
         (k, s, e, s2, e2) for k, s, e in rows for k2, s2, e2 in rows if k == k2 and s <= e2 and s2 <= e
     )
     assert got == want
+
+
+def test_hot_key_work_is_bounded_by_its_start_days(spark):
+    """A key holding most rows yields one sweep row per distinct start day, not per row."""
+    from pyspark.sql import functions as F
+
+    from reconcilia.operators.intervals import start_profile
+
+    # Made-up skew: 20,000 distinct periods of one key over 40 start days, plus a few other keys.
+    hot = spark.range(20000).select(
+        F.lit("hot").alias("k"),
+        F.date_add(F.lit(BASE), (F.col("id") % 40).cast("int")).alias("s"),
+        F.date_add(F.lit(BASE), (40 + F.col("id") % 40 + F.floor(F.col("id") / 40)).cast("int")).alias("e"),
+    )
+    cold = spark.createDataFrame([("a", BASE, BASE + dt.timedelta(3)), ("b", BASE, BASE + dt.timedelta(1))], "k string, s date, e date")
+    rows = hot.unionByName(cold)
+    prof = start_profile(rows, "k", "s", "e")
+    assert prof.where(F.col("k") == "hot").count() == 40
+    flagged = overlap_reasons(rows, "k", "s", "e")
+    assert flagged.where((F.col("k") == "hot") & F.col("reason").isNull()).count() == 0
+    assert flagged.where(F.col("k") != "hot").where(F.col("reason").isNotNull()).count() == 0
