@@ -27,9 +27,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space trimmed from cells: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+ASCII_WHITE = " \t\n\r\f\u000b"
+
+
 def trim_white(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(ASCII_WHITE))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reconcilia.jobs.leave import _load
 from reconcilia.plans import audit as A
 from reconcilia.plans import leave_upload as U
 from reconcilia.sources.tables import read_table
@@ -72,9 +71,23 @@ def hot_upload_emails_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Original sheet rows behind every rejected period."""
+    """Original sheet rows behind every rejected period.
+
+    The upload is parsed once and staged; the sheet-row keys and the load's
+    decisions both read the staged rows.
+    """
+    from reconcilia.plans.leave_load import default_as_of, plan_typed_load
+    from reconcilia.sinks.files import stage
+
     raw = _raw(spark, tables_dir)
-    return A.raw_rejects(raw, U.typed_upload(raw), _load(spark, tables_dir).decisions)
+    typed = stage(spark, U.typed_upload(raw), "typed-upload")
+    load = plan_typed_load(
+        typed,
+        read_table(spark, tables_dir, "leave_balances"),
+        read_table(spark, tables_dir, "employees"),
+        default_as_of(raw),
+    )
+    return A.raw_rejects(raw, typed, load.decisions)
 
 
 def discover_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:

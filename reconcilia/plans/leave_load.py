@@ -296,8 +296,21 @@ def plan_load(
     tables once (for example as Parquet in the shared work folder) so that
     the several outputs of a load read them instead of recomputing them.
     """
+    return plan_typed_load(
+        typed_upload(raw), balances, employees, as_of if as_of is not None else default_as_of(raw), materialize
+    )
+
+
+def plan_typed_load(
+    typed: DataFrame,
+    balances: DataFrame,
+    employees: DataFrame,
+    as_of: Column,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> LeaveLoad:
+    """``plan_load`` over an upload that is already parsed (``typed_upload``)."""
     keep = materialize or (lambda df, label: df)
-    dedup = dedup_periods(typed_upload(raw))
+    dedup = dedup_periods(typed)
     validation = keep(validation_outcomes(dedup), "validation")
     validated = validated_rows(validation)
     history = history_with_emails(balances, employees)
@@ -314,7 +327,7 @@ def plan_load(
         clashed=clashed,
         lookup=lookup,
         decisions=decisions,
-        as_of=as_of if as_of is not None else default_as_of(raw),
+        as_of=as_of,
     )
 
 

@@ -27,7 +27,7 @@ _FLAG = (
 
 
 def _trimmed(c: str) -> str:
-    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({c}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')"
 
 
 LEAVE_CTES = f"""
