@@ -98,3 +98,8 @@ def discover_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_balance_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee and year: stored periods, active ones and day totals."""
     return A.yearly_balance_totals(read_table(spark, tables_dir, "leave_balances"))
+
+
+def employee_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncovered stretches between each employee's merged stored periods."""
+    return A.coverage_gaps(read_table(spark, tables_dir, "leave_balances"))

@@ -8,7 +8,7 @@ overlaps already present in the stored history, and per-file profiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconcilia.functions.parsing import fold_text
@@ -240,3 +240,23 @@ def yearly_balance_totals(balances: DataFrame) -> DataFrame:
         F.sum("daysTaken").alias("days_taken"),
         F.sum("daysAvailable").alias("days_available"),
     )
+
+
+def coverage_gaps(balances: DataFrame) -> DataFrame:
+    """Uncovered stretches between consecutive coverage spans of each employee's stored periods.
+
+    One row per gap: employeeId, gap_start (day after a span ends), gap_end
+    (day before the next span starts) and gap_days.  Spans that merely touch
+    leave no gap.  The window runs over the spans of one employee, at most
+    its distinct start days.
+    """
+    spans = coverage_spans(balances)
+    w = Window.partitionBy("employeeId").orderBy("span_start")
+    nxt = spans.select("employeeId", "span_end", F.lead("span_start").over(w).alias("_next"))
+    gaps = nxt.where(F.col("_next").isNotNull() & (F.datediff("_next", "span_end") > 1))
+    return gaps.select(
+        "employeeId",
+        F.date_add("span_end", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        (F.datediff("_next", "span_end") - 1).cast("long").alias("gap_days"),
+    )

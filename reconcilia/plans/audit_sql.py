@@ -51,6 +51,18 @@ AUDIT_FINAL = {
         "  FROM (SELECT DISTINCT employeeId, dateInit, dateEnd FROM leave_balances WHERE dateInit <= dateEnd))) "
         "GROUP BY employeeId, span_no"
     ),
+    "employee_coverage_gaps": (
+        "SELECT employeeId, span_end + 1 AS gap_start, next_start - 1 AS gap_end, "
+        "date_diff('day', span_end, next_start) - 1 AS gap_days FROM ("
+        " SELECT employeeId, span_end, lead(span_start) OVER (PARTITION BY employeeId ORDER BY span_start) AS next_start"
+        " FROM (SELECT employeeId, min(dateInit) AS span_start, max(dateEnd) AS span_end FROM ("
+        "  SELECT *, sum(CASE WHEN prev_end IS NULL OR dateInit > prev_end THEN 1 ELSE 0 END) "
+        "    OVER (PARTITION BY employeeId ORDER BY dateInit, dateEnd ROWS UNBOUNDED PRECEDING) AS span_no FROM ("
+        "   SELECT *, max(dateEnd) OVER (PARTITION BY employeeId ORDER BY dateInit, dateEnd "
+        "     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end "
+        "   FROM (SELECT DISTINCT employeeId, dateInit, dateEnd FROM leave_balances WHERE dateInit <= dateEnd))) "
+        "  GROUP BY employeeId, span_no)) WHERE next_start IS NOT NULL AND date_diff('day', span_end, next_start) > 1"
+    ),
     "current_leave_balance": (
         "SELECT employeeId, email, dateInit, dateEnd, daysPeriod, daysTaken, daysAvailable, state FROM ("
         " SELECT b.*, e.email, row_number() OVER (PARTITION BY b.employeeId ORDER BY b.dateInit DESC, b.dateEnd DESC, "
