@@ -107,8 +107,14 @@ def start_order_stream(
 
 
 def flush(spark: SparkSession, out_dir: str, catalog: DataFrame) -> None:
-    """At the end of input: write every remaining order (the selections are final)."""
-    emit_final_orders(spark, out_dir.rstrip("/"), catalog, None, "v999999999999-final")
+    """At the end of input: write every remaining order (the selections are final).
+
+    Each flush writes a new version (named to sort after every batch); orders
+    already written are excluded, so flushing again writes nothing twice.
+    """
+    import uuid
+
+    emit_final_orders(spark, out_dir.rstrip("/"), catalog, None, f"w{uuid.uuid4().hex}")
 
 
 def written_orders(spark: SparkSession, out_dir: str) -> DataFrame:
