@@ -44,3 +44,11 @@ def test_column_pruning_reaches_the_upload_scan(static_plans):
     plan = static_plans["validate_leave_upload"]
     scans = [line for line in plan.splitlines() if "leave_uploads" in line and "ReadSchema" in line]
     assert scans and all("Comentario" not in line for line in scans)
+
+
+def test_history_reads_only_key_columns_of_balances(static_plans):
+    plan = static_plans["history_with_emails"]
+    scans = [line for line in plan.splitlines() if "leave_balances" in line and "ReadSchema" in line]
+    assert scans
+    assert all("daysPeriod" not in line and "createdAt" not in line for line in scans)
+    assert any("IsNotNull(employeeId)" in line for line in scans)
