@@ -63,9 +63,14 @@ class Encoder:
             left, right, whole = self.ids[a], self.ids[b], self.ids[a + b]
             self.rank[left, right] = n
             self.made.setdefault(whole, (n, left, right))
-        self.longest = max(map(len, self.ids))
+        self.digits = {i: str(i) for i in self.names}
         self.apart: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
+        whole = {t: i for t, i in self.ids.items() if self.is_whole(i)}
+        self.final = {t.removesuffix(self.end): i for t, i in whole.items() if t.endswith(self.end)}
+        self.plain = {t: i for t, i in whole.items() if not t.endswith(self.end)}
+        self.longest = max(map(len, [*self.plain, *self.final]))
+        self.words = {t: (1, str(i), t) for t, i in self.special.items()}
         self.chunks: dict[str, tuple[int, str, str]] = {}
 
     def stays_apart(self, left: int, right: int) -> bool:
@@ -111,57 +116,69 @@ class Encoder:
             self.whole[token] = known
         return known
 
-    def _last(self, word: str, at: int, last: list[int], size: list[int], suffix: str = "") -> None:
-        """Set the last token, and its length, of the first ``at`` symbols of a word."""
-        for begin in range(max(0, at - self.longest), at):
-            token = self.ids.get(word[begin:at] + suffix)
-            if token is not None and self.is_whole(token) and (not begin or self.stays_apart(last[begin], token)):
-                last[at], size[at] = token, at - begin
-                return
-        raise ValueError(f"the vocabulary cannot encode {word!r}")
-
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """Token ids of distinct words, given in byte symbols."""
-        out, before = {}, ""
+    def encode_words(self, words: set[str]) -> None:
+        """Encode distinct words, given in byte symbols, and remember number, ids and names of their tokens."""
+        plain, final, apart = self.plain.get, self.final.get, self.apart.get
         longest = max(map(len, words), default=0)
-        last, size, known = [0] * (longest + 1), [0] * (longest + 1), 0
+        last, start, before, known = [0] * (longest + 1), [0] * (longest + 1), "", 0
         for word in sorted(words):
             n = len(word)
-            shared = 0
-            while shared < known and shared < n and word[shared] == before[shared]:
-                shared += 1
-            for at in range(shared + 1, n):
-                self._last(word, at, last, size)
-            before, known = word, n - 1
-            self._last(word, n, last, size, self.end)  # the last symbol carries the word end
-            tokens, at = [], n
+            at, shared = 0, min(known, n - 1)
+            if word[:shared] == before[:shared]:
+                at = shared
+            else:
+                while word[at] == before[at]:
+                    at += 1
+            while at < n:
+                at += 1
+                # Exactly one token can end here: one that its left neighbour, if any, leaves alone.
+                # The last symbol of a word carries the word end.
+                find = final if at == n else plain
+                for begin in range(at - self.longest if at > self.longest else 0, at):
+                    token = find(word[begin:at])
+                    if token is not None:
+                        if not begin:
+                            break
+                        stays = apart((last[begin], token))
+                        if stays or (stays is None and self.stays_apart(last[begin], token)):
+                            break
+                else:
+                    raise ValueError(f"the vocabulary cannot encode {word!r}")
+                last[at], start[at] = token, begin
+            before, known, tokens = word, n - 1, []
             while at:
                 tokens.append(last[at])
-                at -= size[at]
-            out[word] = tokens[::-1]
-        return out
+                at = start[at]
+            tokens.reverse()
+            self.words[word] = len(tokens), " ".join([self.digits[t] for t in tokens]), " ".join([self.names[t] for t in tokens])
 
-    def _pieces(self, chunk: str) -> list[str | int]:
-        """Words in byte symbols, and ids of special tokens, of a text without white space."""
-        out: list[str | int] = []
+    def _pieces(self, chunk: str) -> list[str]:
+        """Words in byte symbols, and special tokens, of a text without white space."""
+        out: list[str] = []
         for part in self.cut(chunk) if self.cut and "<" in chunk else [chunk]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(part)
             elif part:
                 # Character by character, a capital sigma never becomes a final one.
                 low = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += ["".join(map(self.symbols.get, p.encode())) for p in self.find(low)]
+                found = [low] if low.isalpha() else self.find(low)
+                out += [p if p.isascii() and p.isprintable() else "".join(map(self.symbols.get, p.encode())) for p in found]
         return out
 
     def learn(self, chunks: set[str]) -> None:
         """Encode new stretches of text between white space and remember them."""
         if len(self.chunks) > REMEMBERED:
             self.chunks.clear()
-        new = {c: self._pieces(c) for c in chunks if c not in self.chunks}
-        coded = self.encode_words({p for pieces in new.values() for p in pieces if isinstance(p, str)})
-        for chunk, pieces in new.items():
-            ids = [i for p in pieces for i in (coded[p] if isinstance(p, str) else [p])]
-            self.chunks[chunk] = len(ids), " ".join(map(str, ids)), " ".join(map(self.names.get, ids))
+            self.words = {t: (1, str(i), t) for t, i in self.special.items()}
+        new = [(c, self._pieces(c)) for c in chunks if c not in self.chunks]
+        known = self.words
+        self.encode_words({p for _, pieces in new for p in pieces if p not in known})
+        for chunk, pieces in new:
+            if len(pieces) == 1:
+                self.chunks[chunk] = known[pieces[0]]
+            else:
+                parts = [known[p] for p in pieces]
+                self.chunks[chunk] = sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
 
 
 def split_white(text: str) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import mixing, quality, sharding, simhash, warc
+from reconcilia.llm import ann, bpe, mixing, quality, sharding, simhash, warc
 from reconcilia.llm.common import read_table
 
 
@@ -41,3 +41,15 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return ann.nearest(spark, vectors, F.col("vec_id") % 20 == 0)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of their decoding."""
+    coded = bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary or bpe.default_vocabulary())
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
