@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import ann, bpe, mixing, quality, sharding, simhash, warc
+from reconcilia.llm import ann, bpe, mixing, quality, sharding, simhash, toxicity, warc
 from reconcilia.llm.common import read_table
 
 
@@ -53,3 +53,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
     """Token count of every document, with digests of its token ids and of their decoding."""
     coded = bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary or bpe.default_vocabulary())
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels outside the held-out third."""
+    return toxicity.rate_documents(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
