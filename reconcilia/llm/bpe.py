@@ -8,7 +8,6 @@ vocabulary is a ``tokenizers`` JSON file of a BPE with word ends.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
@@ -216,6 +215,3 @@ def default_vocabulary(name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
-
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import ann, bpe, mixing, quality, sharding, simhash, toxicity, warc
+from reconcilia.llm import ann, bpe, mixing, quality, repeats, sharding, simhash, toxicity, warc
 from reconcilia.llm.common import read_table
 
 
@@ -58,3 +58,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels outside the held-out third."""
     return toxicity.rate_documents(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that earlier documents have."""
+    cut = repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", F.col("r_bytes").alias("n_bytes"), F.col("r_removed").alias("n_removed"), F.col("r_spans").alias("n_spans"), F.sha2("r_kept", 256).alias("kept_sha256"))
