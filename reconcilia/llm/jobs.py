@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import ann, bpe, mixing, quality, repeats, sharding, simhash, toxicity, warc
+from reconcilia.llm import ann, bpe, language_model, mixing, quality, repeats, sharding, simhash, toxicity, warc
 from reconcilia.llm.common import read_table
 
 
@@ -64,3 +64,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 50-byte strings that earlier documents have."""
     cut = repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", F.col("r_bytes").alias("n_bytes"), F.col("r_removed").alias("n_removed"), F.col("r_spans").alias("n_spans"), F.sha2("r_kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from four in five documents."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False))
+    scored = language_model.score_texts(spark, read_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

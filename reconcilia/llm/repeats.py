@@ -11,18 +11,17 @@ in that order, are its longest earlier matches.
 
 from __future__ import annotations
 
-import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcilia.llm.common import Scratch
+from reconcilia.llm.packing import key_rows, pack, packed_documents, text_groups, unpack
 from reconcilia.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -34,14 +33,6 @@ RUN = 4096
 BASE = 0x9E3779B97F4A7C15
 
 
-def pack(*parts: object) -> bytes:
-    return zstandard.compress(pickle.dumps(parts, protocol=5), 1)
-
-
-def unpack(data: bytes) -> tuple:
-    return pickle.loads(zstandard.decompress(data))
-
-
 def rolling_hash(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes from every position, by joining hashes of half the length."""
     parts, power, n = {1: data.astype(np.uint64) + np.uint64(1)}, {1: np.uint64(BASE)}, 1
@@ -141,7 +132,7 @@ def _anchors(buckets: int, chunks: int):
     """Worker: pieces of every document, as 32-bit numbers by bucket, with the chunk of the document."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uid, _, texts in _documents(batches):
+        for uid, _, texts in text_groups(batches):
             piece, text, _, _, _ = runs(texts)
             chunk = (uid % chunks)[text].astype(np.int64)
             order = np.lexsort((text, piece, chunk))
@@ -156,7 +147,7 @@ def _anchors(buckets: int, chunks: int):
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = [(b, pack(short[i], chunk[i].astype(np.uint32), several[i])) for b in range(buckets) if len(i := order[cuts[b] : cuts[b + 1]])]
-            yield _rows(rows)
+            yield key_rows(rows)
 
     return work
 
@@ -176,39 +167,6 @@ def _shared(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": found.astype(np.int64), "data": [pack(bucket, np.unique(s)) for s in np.split(short[order], cuts[1:])] if len(found) else []})
 
 
-def _documents(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Documents long enough to hold a repeat, in groups of a few megabytes: (uid, doc_id, texts)."""
-    uid, ids, texts, held = [], [], [], 0
-    for batch in batches:
-        for u, i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            text = t.as_buffer().to_pybytes()
-            uid.append(u)
-            ids.append(i)
-            texts.append(text)
-            held += len(text)
-            if held > most:
-                yield np.array(uid, np.int64), np.array(ids, np.int64), texts
-                uid, ids, texts, held = [], [], [], 0
-    if texts:
-        yield np.array(uid, np.int64), np.array(ids, np.int64), texts
-
-
-def _packed(chunks: int):
-    """Worker: documents, compressed together by chunk."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uid, ids, texts in _documents(batches, 32 << 20):
-            chunk = uid % chunks
-            rows = [(int(c), pack(uid[i], ids[i], [texts[j] for j in i])) for c in np.unique(chunk) if len(i := np.flatnonzero(chunk == c))]
-            yield _rows(rows)
-
-    return work
-
-
-def _rows(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["key", "data"])
-
-
 def _strings(buckets: int):
     """Worker: of one chunk of documents, the strings that may repeat, by bucket.
 
@@ -321,7 +279,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     slim = docs.where(F.col(key).isNotNull() & (F.octet_length(text) >= LENGTH)).select(document_uid(key, text).alias("uid"), F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     rows = "key long, data binary"
     shared = slim.mapInArrow(_anchors(parts, parts), rows).groupBy("key").applyInPandas(_shared, rows)
-    strings = slim.mapInArrow(_packed(parts), rows).union(shared).groupBy("key").applyInPandas(_strings(parts), rows)
+    strings = slim.mapInArrow(packed_documents(parts), rows).union(shared).groupBy("key").applyInPandas(_strings(parts), rows)
     return strings.groupBy("key").applyInPandas(_matched, "uid long, low array<long>, high array<long>")
 
 
