@@ -42,18 +42,17 @@ class Speller:
     tables: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * 8, ORDERS), 1.0 / ORDERS))
 
-    def log10(self, words: list[bytes], counts: np.ndarray | None = None, rate: float = 0.02) -> np.ndarray:
-        """Log-probability of each word and its end; with ``counts``, refines the weights on the way."""
-        out = np.zeros(len(words))
-        for at in range(0, len(words), 2048):
-            part = words[at : at + 2048]
+    def log10(self, words: list[bytes], learn: bool = False, rate: float = 0.02) -> np.ndarray:
+        """Log-probability of each word and its end; with ``learn``, refines the weights on the way."""
+        out, step = np.zeros(len(words)), 64 if learn else 4096
+        for at in range(0, len(words), step):
+            part = words[at : at + step]
             for rows, gate, bit, slots in _bits(part):
                 inputs = np.stack([self.tables[o, s] for o, s in enumerate(slots)])
                 p = 1 / (1 + np.exp(-np.clip(self.weights[gate] @ inputs, -12, 12)))
                 out[at + rows] += np.log10(np.where(bit, p, 1 - p))
-                if counts is not None:
-                    n = np.minimum(counts[at + rows], 1000)
-                    self.weights[gate] += rate * (inputs * ((bit - p) * n)).sum(axis=1) / max(n.sum(), 1)
+                if learn:
+                    self.weights[gate] += rate * inputs @ (bit - p) / len(rows)
         return out
 
 
@@ -157,21 +156,17 @@ def _words(data: bytes) -> tuple[list[bytes], np.ndarray]:
 
 
 def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Zeros and ones per slot over the words of a task, each counted as often as it occurs."""
+    """Zeros and ones per slot over the distinct words of a task: spelling is for words that are new or rare."""
     table, salt = np.zeros((ORDERS, 2, SLOTS)), 0
     for batch in batches:
         for key, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words, total = _words(data)
             seen, salt = total.sum(axis=0), key % 64
-            words, seen = [w for w, n in zip(words, seen.tolist()) if n], seen[seen > 0]
+            words = [w for w, n in zip(words, seen.tolist()) if n]
             for at in range(0, len(words), 8192):
-                for rows, _, bit, slots in _bits(words[at : at + 8192]):
-                    n = seen[at + rows]
+                for _, _, bit, slots in _bits(words[at : at + 8192]):
                     for o, slot in enumerate(slots):
-                        table[o, 1] += np.bincount(slot, n * bit, SLOTS) if len(slot) > 4096 else 0
-                        table[o, 0] += np.bincount(slot, n * (1 - bit), SLOTS) if len(slot) > 4096 else 0
-                        if len(slot) <= 4096:
-                            np.add.at(table[o], (bit, slot), n)
+                        np.add.at(table[o], (bit, slot), 1)
     yield pa.RecordBatch.from_arrays([pa.array([o * 64 + salt for o in range(ORDERS)]), pa.array([pack(t) for t in table], pa.binary())], ["key", "data"])
 
 
@@ -192,7 +187,7 @@ def _trained(tables: np.ndarray):
                 words, total = _words(data)
                 seen = total.sum(axis=0)
                 order = np.random.default_rng(len(words)).permutation(np.flatnonzero(seen > 0))
-                speller.log10([words[i] for i in order.tolist()], seen[order].astype(float))
+                speller.log10([words[i] for i in order.tolist()], learn=True)
                 n += len(order)
         yield pa.RecordBatch.from_arrays([pa.array([speller.weights.ravel()], pa.list_(pa.float64())), pa.array([n])], ["weights", "n"])
 
