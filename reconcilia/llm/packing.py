@@ -26,7 +26,7 @@ def key_rows(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["key", "data"])
 
 
-def text_groups(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+def text_groups(batches: Iterator[pa.RecordBatch], most: int = 2 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Rows of (uid, number, text) in groups of about ``most`` bytes."""
     uid, numbers, texts, held = [], [], [], 0
     for batch in batches:
@@ -46,7 +46,7 @@ def packed_documents(chunks: int):
     """Worker: (uid, number, text) rows, compressed together by chunk of uid: (key, data)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uid, numbers, texts in text_groups(batches, 32 << 20):
+        for uid, numbers, texts in text_groups(batches, 16 << 20):
             chunk = uid % chunks
             yield key_rows([(int(c), pack(uid[i], numbers[i], [texts[j] for j in i])) for c in np.unique(chunk) if len(i := np.flatnonzero(chunk == c))])
 

@@ -40,6 +40,8 @@ def rolling_hash(data: np.ndarray, length: int) -> np.ndarray:
         while 2 * n <= length:
             parts[2 * n] = parts[n][:-n] * power[n] + parts[n][n:]
             power[2 * n] = power[n] * power[n]
+            if not length & n:
+                del parts[n]  # not needed again
             n *= 2
         out, done = parts[n], n
         while done < length:
@@ -80,15 +82,36 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 def string_hashes(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """One hash for each of the given stretches of bytes."""
+    out = np.zeros(len(begin), np.uint64)
     if not len(begin):
-        return np.zeros(0, np.uint64)
+        return out
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.full(int(size.max()), BASE, np.uint64))
-        start = np.cumsum(size) - size
-        inside = np.arange(int(size.sum())) - np.repeat(start, size)
-        sums = np.add.reduceat((data[np.repeat(begin, size) + inside].astype(np.uint64) + np.uint64(1)) * powers[inside], start)
-        sums = (sums ^ (sums >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-    return sums ^ (sums >> np.uint64(29)) ^ size.astype(np.uint64)
+        for i in _blocks(size):
+            n = size[i]
+            start = np.cumsum(n) - n
+            inside = np.arange(int(n.sum())) - np.repeat(start, n)
+            out[i] = np.add.reduceat((data[np.repeat(begin[i], n) + inside].astype(np.uint64) + np.uint64(1)) * powers[inside], start)
+        out = (out ^ (out >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    return out ^ (out >> np.uint64(29)) ^ size.astype(np.uint64)
+
+
+def _blocks(size: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
+    """Slices of neighbouring stretches with about ``most`` bytes together, to bound the memory in use."""
+    end = np.cumsum(size)
+    cuts = np.unique(np.r_[0, np.searchsorted(end, np.arange(most, int(end[-1]), most)) + 1, len(size)])
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        yield slice(a, b)
+
+
+def hashes_at(data: np.ndarray, at: np.ndarray, most: int = 1 << 20) -> np.ndarray:
+    """Hash of the ``LENGTH`` bytes from each of the given positions, which ascend."""
+    out = np.zeros(len(at), np.uint64)
+    for begin in range(0, len(data), most):
+        i = slice(*np.searchsorted(at, [begin, begin + most]))
+        if i.start < i.stop:
+            out[i] = rolling_hash(data[begin : begin + most + LENGTH], LENGTH)[at[i] - begin]
+    return out
 
 
 def nearest_smaller(values: np.ndarray) -> np.ndarray:
@@ -102,11 +125,14 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
 
 
 def earlier_matches(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For suffixes starting at ``at``: whether one from a smaller document shares its first ``LENGTH`` bytes."""
+    """For suffixes starting at ``at``: whether one from a smaller document shares its first ``LENGTH`` bytes.
+
+    The positions ascend.
+    """
     if not len(at):
         return np.zeros(0, bool)
     # Only suffixes whose first bytes occur twice need to be sorted.
-    hashed = rolling_hash(data, LENGTH)[at]
+    hashed = hashes_at(data, at)
     order = np.argsort(hashed, kind="stable")
     same = hashed[order][1:] == hashed[order][:-1]
     often = np.sort(order[np.r_[same, False] | np.r_[False, same]])
