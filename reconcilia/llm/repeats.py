@@ -250,8 +250,27 @@ def _least(key: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least[where]
 
 
-def _matched(frame: pd.DataFrame) -> pd.DataFrame:
-    """Worker: of one bucket, the repeated stretches of every document."""
+def _matched(chunks: int):
+    """Worker: of one bucket, the repeated stretches of its documents, by chunk."""
+
+    def work(frame: pd.DataFrame) -> pd.DataFrame:
+        uid, low, high = _matches(frame)
+        chunk = uid % chunks
+        rows = [(int(c), pack(uid[i], low[i], high[i])) for c in np.unique(chunk) if len(i := np.flatnonzero(chunk == c))]
+        return pd.DataFrame(rows, columns=["key", "data"])
+
+    return work
+
+
+def _joined(frame: pd.DataFrame) -> pd.DataFrame:
+    """Worker: one row per document with its repeated stretches from all buckets."""
+    parts = [unpack(d) for d in frame["data"]]
+    uid, low, high = merge_spans(*(np.concatenate([p[i] for p in parts]) for i in range(3)))
+    found, cuts = np.unique(uid, return_index=True)
+    return pd.DataFrame({"uid": found, "low": np.split(low, cuts[1:]), "high": np.split(high, cuts[1:])})
+
+
+def _matches(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spans: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     parts = []
     for known, (uid, n, begin, size), ids, data in (unpack(d) for d in frame["data"]):
@@ -273,10 +292,7 @@ def _matched(frame: pd.DataFrame) -> pd.DataFrame:
     row, inside = row[hit], inside[hit]
     spans.append((uid[row], begin[row] + inside, begin[row] + inside + LENGTH))
     uid, low, high = (np.concatenate([s[i] for s in spans]) for i in range(3))
-    uid, low, high = merge_spans(uid, low.astype(np.int64), high.astype(np.int64))
-    found, cuts = np.unique(uid, return_index=True)
-    split = lambda x: np.split(x, cuts[1:]) if len(found) else []
-    return pd.DataFrame({"uid": found, "low": split(low), "high": split(high)})
+    return merge_spans(uid, low.astype(np.int64), high.astype(np.int64))
 
 
 def merge_spans(uid: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -296,7 +312,7 @@ def merge_spans(uid: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(uid, low, high): arrays of repeated stretches per document, in bytes; several rows per document.
+    """(uid, low, high): begins and ends of the repeated stretches of each document that has any, in bytes.
 
     ``uid`` is ``document_uid``.  The number of shuffle partitions decides into how many chunks and buckets
     the work is cut, so it should grow with the text.
@@ -306,7 +322,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     rows = "key long, data binary"
     shared = slim.mapInArrow(_anchors(parts, parts), rows).groupBy("key").applyInPandas(_shared, rows)
     strings = slim.mapInArrow(packed_documents(parts), rows).union(shared).groupBy("key").applyInPandas(_strings(parts), rows)
-    return strings.groupBy("key").applyInPandas(_matched, "uid long, low array<long>, high array<long>")
+    matches = strings.groupBy("key").applyInPandas(_matched(parts), rows)
+    return matches.groupBy("key").applyInPandas(_joined, "uid long, low array<long>, high array<long>")
 
 
 def document_uid(key: str, text: str):
@@ -322,8 +339,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     """
     scratch = Scratch(spark, "repeats")
     spans = scratch.write(repeated_spans(spark, docs, key, text), "spans")
-    spans = spans.groupBy("uid").agg(F.flatten(F.collect_list("low")).alias("low"), F.flatten(F.collect_list("high")).alias("high"))
-    spans = scratch.write(spans, "merged")
     marked = docs.withColumn("r_uid", document_uid(key, text)).join(spans, F.col("r_uid") == F.col("uid"), "left")
     kept = docs.columns
     schema = docs.select(*kept).schema.add("r_bytes", "long").add("r_removed", "long").add("r_spans", "long").add("r_kept", "binary")
@@ -336,8 +351,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
                 data = (value or "").encode()
                 n, left, spans, last = len(data), [], 0, 0
                 if low:
-                    _, low, high = merge_spans(np.zeros(len(low), np.int64), np.array(low), np.array(high))
-                    for a, b in zip(low.tolist(), high.tolist()):
+                    for a, b in zip(low, high):
                         while whole_characters and a < b and data[a] & 0xC0 == 0x80:
                             a += 1
                         while whole_characters and a < b < n and data[b] & 0xC0 == 0x80:
