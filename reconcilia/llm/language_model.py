@@ -42,9 +42,9 @@ class Speller:
     tables: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * 8, ORDERS), 1.0 / ORDERS))
 
-    def log10(self, words: list[bytes], learn: bool = False, rate: float = 0.02) -> np.ndarray:
+    def log10(self, words: list[bytes], learn: bool = False, rate: float = 0.1) -> np.ndarray:
         """Log-probability of each word and its end; with ``learn``, refines the weights on the way."""
-        out, step = np.zeros(len(words)), 64 if learn else 4096
+        out, step = np.zeros(len(words)), 1024 if learn else 4096
         for at in range(0, len(words), step):
             part = words[at : at + step]
             for rows, gate, bit, slots in _bits(part):
