@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reconcilia.streaming.leave_stream import ANY_AGE
 from reconcilia.functions.parsing import utc_hour_start
 from reconcilia.plans.fruit import RESPONSE_COLUMNS, response_rank
 from reconcilia.sinks.files import latest_version, write_version
@@ -42,7 +43,7 @@ def start_pick_volume(spark: SparkSession, picks_folder: str, schema, out_dir: s
         write_version(merged, out, version)
 
     return (
-        hourly_pick_counts(spark.readStream.schema(schema).parquet(picks_folder))
+        hourly_pick_counts(spark.readStream.option("maxFileAge", ANY_AGE).schema(schema).parquet(picks_folder))
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
@@ -72,7 +73,7 @@ def start_latest_responses(
         write_version(merged, out, version)
 
     return (
-        latest_response_updates(spark.readStream.schema(schema).parquet(responses_folder))
+        latest_response_updates(spark.readStream.option("maxFileAge", ANY_AGE).schema(schema).parquet(responses_folder))
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)

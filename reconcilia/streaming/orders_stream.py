@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reconcilia.streaming.leave_stream import ANY_AGE
 from reconcilia.plans.orders import build_orders
 from reconcilia.sinks.files import list_children, path_exists, write_version
 
@@ -67,7 +68,7 @@ def start_order_stream(
     ``lateness`` must exceed the longest delay between a form and its picks.
     """
     out = out_dir.rstrip("/")
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     req = reader.schema(REQUEST_SCHEMA).parquet(requests_folder).withColumn("kind", F.lit("request"))
