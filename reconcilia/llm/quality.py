@@ -121,4 +121,7 @@ def keep_good(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) -> Dat
     own = [F.col(f"q_row.{c}").alias(c) for c in docs.columns]
     packed = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("q_row"), F.col(text).alias("q_text"))
     failed = (F.col("q_n_words") < 50) | (100 * F.col("q_n_repeat_words") > 50 * F.col("q_n_words"))
-    return _with_counts(packed, "q_text").where(~failed & compile_rules(thresholds)).select(*own)
+    # A filter must not be pushed below the counts: it would split the text again for every word.
+    # It stays above a column that is not deterministic, as long as it reads that column.
+    judged = _with_counts(packed, "q_text").withColumn("q_row_id", F.monotonically_increasing_id())
+    return judged.where((F.col("q_row_id") >= 0) & ~failed & compile_rules(thresholds)).select(*own)
