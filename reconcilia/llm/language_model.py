@@ -37,43 +37,75 @@ END = b" "
 
 @dataclass
 class Speller:
-    """Bit predictors (log-odds per slot and context) and their weights by position and bit."""
+    """Bit predictors (log-odds per slot and context) and their weights by position in the word and bit."""
 
     tables: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full((8 * 8, ORDERS), 1.0 / ORDERS))
-
-    def log10(self, words: list[bytes], learn: bool = False, rate: float = 0.1) -> np.ndarray:
-        """Log-probability of each word and its end; with ``learn``, refines the weights on the way."""
-        out, step = np.zeros(len(words)), 1024 if learn else 4096
-        for at in range(0, len(words), step):
-            part = words[at : at + step]
-            for rows, gate, bit, slots in _bits(part):
-                inputs = np.stack([self.tables[o, s] for o, s in enumerate(slots)])
-                p = 1 / (1 + np.exp(-np.clip(self.weights[gate] @ inputs, -12, 12)))
-                out[at + rows] += np.log10(np.where(bit, p, 1 - p))
-                if learn:
-                    self.weights[gate] += rate * inputs @ (bit - p) / len(rows)
-        return out
-
-
-def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, int, np.ndarray, list[np.ndarray]]]:
-    """Bit by bit over all words: words concerned, gate, bits, and the slot of each context."""
+    weights: np.ndarray = field(default_factory=lambda: np.full((8, 8, ORDERS), 1.0 / ORDERS))
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """Log-probability of each word and its end."""
+        out = [np.zeros(0)]
+        for part in _blocks(words):
+            steps, which, _, start = spelling_steps(part)
+            price = np.zeros(len(steps))
+            for gate, b, bit, slots in _bits(steps):
+                p = self._mixed(self._inputs(slots), gate, b)
+                price += np.log10(np.where(bit, p, 1 - p))
+            out.append(np.add.reduceat(price[which], start))
+        return np.concatenate(out)
+
+    def learn(self, words: list[bytes], rate: float = 0.1, batch: int = 2048) -> None:
+        """Refine the weights online, a small batch of spelling steps after the other."""
+        for part in _blocks(words):
+            steps, _, count, _ = spelling_steps(part)
+            order = np.random.default_rng(len(steps)).permutation(len(steps))
+            for at in range(0, len(order), batch):
+                i = order[at : at + batch]
+                for gate, b, bit, slots in _bits(steps[i]):
+                    inputs = self._inputs(slots)
+                    error = count[i] * (bit - self._mixed(inputs, gate, b))
+                    total = np.maximum(np.bincount(gate, count[i], 8), 1)
+                    for o in range(ORDERS):
+                        self.weights[:, b, o] += rate * np.bincount(gate, error * inputs[o], 8) / total
+
+    def _inputs(self, slots: list[np.ndarray]) -> np.ndarray:
+        return np.stack([self.tables[o, s] for o, s in enumerate(slots)])
+
+    def _mixed(self, inputs: np.ndarray, gate: np.ndarray, b: int) -> np.ndarray:
+        """Probability that a bit is set, by the weights of its gate."""
+        return 1 / (1 + np.exp(-np.clip((self.weights[gate, b].T * inputs).sum(axis=0), -12, 12)))
+
+
+def _blocks(words: list[bytes], most: int = 1 << 16) -> Iterator[list[bytes]]:
+    for at in range(0, len(words), most):
+        yield words[at : at + most]
+
+
+def spelling_steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct steps of spelling: a byte after the bytes before it in its word, at its position.
+
+    Returns them with the step of every byte of the words and their ends, the number of
+    bytes with each step, and where each word begins.  A step is priced once for all words that share it.
+    """
     size = np.array([len(w) + 1 for w in words])
-    width = int(size.max(initial=0))
-    text = np.zeros((len(words), width + 4), np.uint64)
-    flat = np.frombuffer(b"".join([w + END for w in words]), np.uint8)
-    row = np.repeat(np.arange(len(words)), size)
-    text[row, 4 + np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)] = flat
-    for i in range(width):
-        rows = np.flatnonzero(size > i)
-        byte = text[rows, 4 + i].astype(np.int64)
-        context = [np.zeros(len(rows), np.uint64)]
-        for o in range(1, ORDERS):
-            context.append((context[-1] * np.uint64(0x100000001B3)) ^ (text[rows, 4 + i - o] + np.uint64(1)))
-        context = [c * np.uint64(0x9E3779B97F4A7C15) for c in context]
-        for b in range(8):
-            node = ((byte | 256) >> (8 - b)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-            yield rows, min(i, 7) * 8 + b, (byte >> (7 - b)) & 1, [((c ^ node) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)).astype(np.int64) for c in context]
+    start = np.cumsum(size) - size
+    data = np.frombuffer(END.join(words) + END, np.uint8)
+    inside = np.arange(len(data)) - np.repeat(start, size)
+    step = data.astype(np.int64) | np.minimum(inside, 7) << 8 * ORDERS
+    for o in range(1, ORDERS):
+        step[o:] |= np.where(inside[o:] >= o, data[:-o], 0).astype(np.int64) << 8 * o
+    which, steps = pd.factorize(step)
+    return steps, which, np.bincount(which, minlength=len(steps)), start
+
+
+def _bits(steps: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, list[np.ndarray]]]:
+    """Bit by bit: positions in the word, number of the bit, bits, and the slot of each context."""
+    byte, gate = steps & 255, steps >> 8 * ORDERS
+    before = (steps >> 8).astype(np.uint64)
+    context = [((before & np.uint64((1 << 8 * o) - 1)) + np.uint64(o)) * np.uint64(0x9E3779B97F4A7C15) for o in range(ORDERS)]
+    for b in range(8):
+        node = ((byte | 256) >> (8 - b)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        yield gate, b, (byte >> (7 - b)) & 1, [((c ^ node) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)).astype(np.int64) for c in context]
 
 
 def text_words(data: bytes) -> list[bytes]:
@@ -127,7 +159,7 @@ def _gather(centres: np.ndarray, buckets: int):
     def work(frame: pd.DataFrame) -> pd.DataFrame:
         by_bucket, counts = _chunk_words([unpack(d) for d in frame["data"]], centres, buckets)
         chunk = int(frame["key"].iloc[0])
-        rows = [(b, pack(chunk, b" ".join(words), np.array([[c[w] for w in words] for c in counts], np.int64))) for b, words in enumerate(by_bucket) if words]
+        rows = [(b, pack(chunk, b" ".join(words), np.array([[c.get(w, 0) for w in words] for c in counts], np.int64))) for b, words in enumerate(by_bucket) if words]
         return pd.DataFrame(rows, columns=["key", "data"])
 
     return work
@@ -163,10 +195,11 @@ def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words, total = _words(data)
             seen, salt = total.sum(axis=0), key % 64
             words = [w for w, n in zip(words, seen.tolist()) if n]
-            for at in range(0, len(words), 8192):
-                for _, _, bit, slots in _bits(words[at : at + 8192]):
+            for part in _blocks(words):
+                steps, _, count, _ = spelling_steps(part)
+                for _, _, bit, slots in _bits(steps):
                     for o, slot in enumerate(slots):
-                        np.add.at(table[o], (bit, slot), 1)
+                        table[o] += np.bincount(bit * SLOTS + slot, count, 2 * SLOTS).reshape(2, SLOTS)
     yield pa.RecordBatch.from_arrays([pa.array([o * 64 + salt for o in range(ORDERS)]), pa.array([pack(t) for t in table], pa.binary())], ["key", "data"])
 
 
@@ -186,9 +219,9 @@ def _trained(tables: np.ndarray):
             for data in batch.column(0).to_pylist():
                 words, total = _words(data)
                 seen = total.sum(axis=0)
-                order = np.random.default_rng(len(words)).permutation(np.flatnonzero(seen > 0))
-                speller.log10([words[i] for i in order.tolist()], learn=True)
-                n += len(order)
+                learned = [w for w, count in zip(words, seen.tolist()) if count]
+                speller.learn(learned)
+                n += len(learned)
         yield pa.RecordBatch.from_arrays([pa.array([speller.weights.ravel()], pa.list_(pa.float64())), pa.array([n])], ["weights", "n"])
 
     return work
