@@ -10,9 +10,9 @@ to the documents that use them.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -135,20 +135,17 @@ def _kinds(docs: DataFrame) -> np.ndarray:
     return centres
 
 
-def _chunk_words(parts: list[tuple], centres: np.ndarray, buckets: int):
-    """Words of one chunk of documents by bucket, in sorted order, with training counts by kind."""
-    counts = [Counter() for _ in centres]
-    seen: set[bytes] = set()
-    for uid, trains, texts in parts:
-        for text, train in zip(texts, trains.tolist()):
-            words = text_words(text)
-            seen.update(words)
-            if train:
-                counts[_kind(text, centres)].update(words)
-    by_bucket: list[list[bytes]] = [[] for _ in range(buckets)]
-    for word in sorted(seen):
-        by_bucket[zlib.crc32(word) % buckets].append(word)
-    return by_bucket, counts
+def _chunk_words(texts: list[bytes], buckets: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+    """Distinct words of one chunk of documents by bucket, in sorted order; for every token its word's place among them; tokens of each text."""
+    listed = [text_words(t) for t in texts]
+    codes, words = pd.factorize(np.array([*chain.from_iterable(listed)], object))
+    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+    bucket = np.array([zlib.crc32(w) % buckets for w in words], np.int64)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return [words[order[i:j]].tolist() for i, j in zip(cuts[:-1], cuts[1:])], place[codes], np.array([len(x) for x in listed])
 
 
 def _kind(text: bytes, centres: np.ndarray) -> int:
@@ -157,9 +154,15 @@ def _kind(text: bytes, centres: np.ndarray) -> int:
 
 def _gather(centres: np.ndarray, buckets: int):
     def work(frame: pd.DataFrame) -> pd.DataFrame:
-        by_bucket, counts = _chunk_words([unpack(d) for d in frame["data"]], centres, buckets)
+        parts = [unpack(d) for d in frame["data"]]
+        texts = [t for _, _, own in parts for t in own]
+        by_bucket, at, size = _chunk_words(texts, buckets)
+        ends = np.cumsum([len(words) for words in by_bucket])
+        trains = np.repeat(np.concatenate([p[1] for p in parts]).astype(bool), size)
+        kind = np.repeat([_kind(t, centres) for t in texts], size)
+        counts = np.bincount((kind * ends[-1] + at)[trains], minlength=len(centres) * ends[-1]).reshape(len(centres), -1)
         chunk = int(frame["key"].iloc[0])
-        rows = [(b, pack(chunk, b" ".join(words), np.array([[c.get(w, 0) for w in words] for c in counts], np.int64))) for b, words in enumerate(by_bucket) if words]
+        rows = [(b, pack(chunk, b" ".join(words), own)) for b, (words, own) in enumerate(zip(by_bucket, np.split(counts, ends[:-1], axis=1))) if words]
         return pd.DataFrame(rows, columns=["key", "data"])
 
     return work
@@ -269,24 +272,20 @@ def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.nd
         parts = [unpack(d) for d in frame["data"]]
         texts = [p for p in parts if len(p) == 3]
         facts = dict(p for p in parts if len(p) == 2)
-        by_bucket, _ = _chunk_words([(u, np.zeros(len(t), bool), t) for u, _, t in texts], centres, buckets)
-        used = [b for b in range(buckets) if by_bucket[b]]
-        where = {w: i for i, w in enumerate(w for b in used for w in by_bucket[b])}
-        if not where:
+        if not texts:
             return pd.DataFrame({"uid": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})
+        uid, own = np.concatenate([p[0] for p in texts]), [t for p in texts for t in p[2]]
+        by_bucket, at, size = _chunk_words(own, buckets)
+        used = [b for b in range(buckets) if by_bucket[b]]
         counts = np.concatenate([facts[b][0] for b in used], axis=1)
         spelled = 10.0 ** np.concatenate([facts[b][1] for b in used]).astype(float)
         seen = counts.sum(axis=0)
         base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
         price = np.log10(weights[0] * counts / kinds[:, None] + weights[1] * seen / max(total, 1) + weights[2] * spelled + 1e-300)
-        out = []
-        for uid, _, own in texts:
-            for u, text in zip(uid.tolist(), own):
-                at = np.array([where[w] for w in text_words(text)])
-                # The kind of a text is part of its code.
-                score = price[_kind(text, centres)][at].sum() - np.log10(len(centres))
-                out.append((u, len(at), int((seen[at] > 0).sum()), base[at].sum(), score))
-        return pd.DataFrame(out, columns=["uid", "n_tokens", "n_known", "base_score", "score"])
+        kind = np.repeat([_kind(t, centres) for t in own], size)
+        summed = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((seen[at] > 0).astype(np.int64), base[at], price[kind, at])]
+        # The kind of a text is part of its code.
+        return pd.DataFrame({"uid": uid, "n_tokens": size, "n_known": summed[0], "base_score": summed[1], "score": summed[2] - np.log10(len(centres))})
 
     return work
 
