@@ -1,18 +1,16 @@
 """Building smoothie orders from streams of order forms and picks.
 
-Picks may arrive minutes before or days after their form.  An order is
-written once, and only when its selection is final: when the event-time
-watermark (newest event time seen minus ``lateness``) has passed the
-request time, or when the input ends (``flush``).  Until then forms and picks
-wait in staged tables.  Each micro-batch:
+Picks may arrive minutes or weeks after their form.  An order is
+written once, and only when its selection is final: when the input ends (``flush``), or, for callers that
+know the longest delay of a pick, when both streams have been read that far past
+the request time (``lateness``).  Until then forms and picks wait in staged tables.  Each micro-batch:
 
 1. appends its forms and picks to the staged tables (one folder per batch,
    rewritten on replay);
-2. writes, under its batch id, the orders of not-yet-written requests whose
-   time is at or before the watermark.
+2. with a ``lateness``, writes the orders that became final under its batch id.
 
-Order ids already written are excluded, so a replayed batch or a repeated
-delivery never writes an order twice.
+Order ids written by other batches are excluded, so a repeated delivery never writes an order
+twice, and a replayed batch writes its own orders again.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reconcilia.streaming.leave_stream import ANY_AGE
 from reconcilia.plans.orders import build_orders
-from reconcilia.sinks.files import list_children, path_exists, write_version
+from reconcilia.sinks.files import list_children, write_version
 
 REQUEST_SCHEMA = "order_id long, name_on_order string, submitted boolean, requested_at timestamp"
 PICK_SCHEMA = "order_id long, pick_pos int, FRUIT_NAME string, picked_at timestamp"
@@ -33,14 +31,16 @@ EVENT_SCHEMA = (
 )
 
 
-def _staged(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not path_exists(spark, folder) or not [n for n in list_children(spark, folder) if not n.startswith((".", "_"))]:
+def _staged(spark: SparkSession, folder: str, schema: str, but: str | None = None) -> DataFrame:
+    """All versions in a folder, except ``but``."""
+    names = [n for n in list_children(spark, folder) if not n.startswith((".", "_")) and n != but]
+    if not names:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/*")
+    return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in names])
 
 
-def _written_ids(spark: SparkSession, out: str) -> DataFrame:
-    return _staged(spark, f"{out}/orders", "order_id long, ingredients string, name_on_order string").select("order_id")
+def _written_ids(spark: SparkSession, out: str, but: str) -> DataFrame:
+    return _staged(spark, f"{out}/orders", "order_id long, ingredients string, name_on_order string", but).select("order_id")
 
 
 def emit_final_orders(spark: SparkSession, out: str, catalog: DataFrame, cutoff, version: str) -> None:
@@ -48,7 +48,7 @@ def emit_final_orders(spark: SparkSession, out: str, catalog: DataFrame, cutoff,
     requests = _staged(spark, f"{out}/requests", REQUEST_SCHEMA)
     picks = _staged(spark, f"{out}/picks", PICK_SCHEMA)
     due = requests if cutoff is None else requests.where(F.col("requested_at") <= F.lit(cutoff))
-    due = due.join(_written_ids(spark, out), "order_id", "left_anti")
+    due = due.join(_written_ids(spark, out, version), "order_id", "left_anti")
     orders = build_orders(due, picks.join(due.select("order_id").distinct(), "order_id", "left_semi"), catalog)
     write_version(orders, f"{out}/orders", version)
 
@@ -60,12 +60,14 @@ def start_order_stream(
     catalog: DataFrame,
     out_dir: str,
     checkpoint: str,
-    lateness: str = "7 days",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the order stream (processes what is available, then stops).
 
-    ``lateness`` must exceed the longest delay between a form and its picks.
+    Without ``lateness`` all orders wait for ``flush``.  With it, which must exceed the longest
+    delay between a form and its picks, orders are written once the newest form and the newest pick read
+    are both that much younger.
     """
     out = out_dir.rstrip("/")
     reader = spark.readStream.option("maxFileAge", ANY_AGE)
@@ -89,13 +91,14 @@ def start_order_stream(
                 f"{out}/picks",
                 version,
             )
-            newest = (
-                _staged(spark, f"{out}/requests", REQUEST_SCHEMA).select(F.max("requested_at"))
-                .first()[0]
-            )
-            if newest is not None:
-                cutoff = spark.range(1).select(F.lit(newest) - F.expr(f"INTERVAL {lateness}")).first()[0]
-                emit_final_orders(spark, out, catalog, cutoff, version)
+            if lateness:
+                forms = _staged(spark, f"{out}/requests", REQUEST_SCHEMA).select(F.max("requested_at")).scalar()
+                chosen = _staged(spark, f"{out}/picks", PICK_SCHEMA).select(F.max("picked_at")).scalar()
+                # Null while one of the streams is unread: nothing is final then.
+                cutoff = F.when(forms < chosen, forms).when(forms >= chosen, chosen) - F.expr(f"INTERVAL {lateness}")
+                cutoff = spark.range(1).select(cutoff).first()[0]
+                if cutoff is not None:
+                    emit_final_orders(spark, out, catalog, cutoff, version)
         finally:
             batch.unpersist()
 
