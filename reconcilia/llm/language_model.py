@@ -21,17 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcilia.llm.common import Scratch
-from reconcilia.llm.packing import pack, packed_documents, unpack
+from reconcilia.llm.packing import key_rows, pack, packed_documents, unpack
 from reconcilia.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 #: Hashed contexts: the last 0 to 4 bytes of the word; slots of each table.
 ORDERS, SLOTS = 5, 1 << 16
-#: Kinds of text, told apart by their letters; documents that they are fitted on.
-KINDS, KIND_SAMPLE = 6, 2_000
-#: Words that the weights of the final mixture are fitted on.
-MIX_SAMPLE = 50_000
+#: Kinds of text, told apart by their letters, and groups that a task finds on the way to them.
+KINDS, GROUPS = 6, 24
+#: Grid on which the final mixture is fitted: how spelling compares with counts, and how both counts compare.
+SPELLING_CELLS, SHARE_CELLS = 33, 11
 END = b" "
 
 
@@ -119,20 +119,55 @@ def _profile(data: bytes) -> np.ndarray:
     return np.sqrt(count / max(len(data), 1))
 
 
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (x**2).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres**2).sum(axis=1)
+
+
+def cluster(x: np.ndarray, weight: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` centres of weighted points, with the weight around each."""
+    centres = x[[weight.argmax()]]
+    while len(centres) < min(most, len(x)):  # start far apart
+        far = _distances(x, centres).min(axis=1) * weight
+        if far.max() <= 1e-9:
+            break
+        centres = np.vstack([centres, x[far.argmax()]])
+    for _ in range(10):
+        near = _distances(x, centres).argmin(axis=1)
+        total = np.bincount(near, weight, len(centres))
+        member = np.zeros((len(centres), len(x)))
+        member[near, np.arange(len(x))] = weight
+        centres, total = (member @ x)[total > 0] / total[total > 0, None], total[total > 0]
+    return centres, total
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Worker: groups of the texts of a task; those found so far join each new lot of texts as weighted points."""
+    centres, weight, number = np.zeros((0, 256)), np.zeros(0), 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            number = part.column(0)[0].as_py() % 64
+            x = np.stack([_profile(t) for t in part.column(1).to_pylist()])
+            centres, weight = cluster(np.vstack([centres, x]), np.r_[weight, np.ones(len(x))], GROUPS)
+    if len(weight):
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([pack(centres, weight)], pa.binary())], ["key", "data"])
+
+
+def _regrouped(frame: pd.DataFrame) -> pd.DataFrame:
+    centres, weight = np.zeros((0, 256)), np.zeros(0)
+    for more, n in map(unpack, frame["data"]):
+        centres, weight = cluster(np.vstack([centres, more]), np.r_[weight, n], GROUPS)
+    return pd.DataFrame({"key": [0], "data": [pack(centres, weight)]})
+
+
 def _kinds(docs: DataFrame) -> np.ndarray:
-    """Centres of the kinds of text, from a bounded sample of documents in hash order."""
-    texts = [bytes(r[0]) for r in docs.orderBy(F.xxhash64(F.lit("kinds"), "uid"), "uid").limit(KIND_SAMPLE).select(F.substring("text", 1, 20_000)).collect()]
-    if not texts:
+    """Centres of the kinds of text, from all texts: grouped by task, then over tasks."""
+    rows = "key long, data binary"
+    found = docs.select("uid", "text").mapInArrow(_grouped, rows).groupBy("key").applyInPandas(_regrouped, rows).collect()
+    if not found:
         return np.zeros((1, 256))
-    x = np.stack([_profile(t) for t in texts])
-    centres = x[:1]
-    while len(centres) < min(KINDS, len(x)):  # start far apart
-        far = ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, x[far.argmax()]])
-    for _ in range(20):
-        near = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.stack([x[near == k].mean(axis=0) if (near == k).any() else centres[k] for k in range(len(centres))])
-    return centres
+    parts = [unpack(r["data"]) for r in found]
+    return cluster(np.vstack([c for c, _ in parts]), np.concatenate([n for _, n in parts]), KINDS)[0]
 
 
 def _chunk_words(texts: list[bytes], buckets: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
@@ -230,19 +265,27 @@ def _trained(tables: np.ndarray):
     return work
 
 
-def _mixture(sample: list[tuple[bytes, np.ndarray]], speller: Speller, kinds: np.ndarray, total: int) -> np.ndarray:
-    """Weights of a word's share among its kind, its share of the corpus, and its spelling, by expectation maximisation.
+def mixture_cells(counts: np.ndarray, spelled: np.ndarray, kinds: np.ndarray, total: int) -> np.ndarray:
+    """Training tokens of a bucket summed on a small grid: their number and their three predictions.
 
-    Each occurrence is predicted from all others.
+    Each occurrence is predicted from all others: by the word's share among its kind, its share of the corpus, and its spelling.
     """
-    counts = np.concatenate([t for _, t in sample], axis=1) if sample else np.zeros((len(kinds), 0))
-    words = [w for joined, _ in sample for w in joined.split(b" ")]
-    spelled = np.tile(10 ** speller.log10(words), len(kinds))
-    own = np.maximum(counts - 1, 0) / np.maximum(kinds, 1)[:, None]
-    everywhere = np.broadcast_to(np.maximum(counts.sum(axis=0) - 1, 0) / max(total, 1), counts.shape)
-    p = np.stack([own.ravel(), everywhere.ravel(), spelled])
-    n, weights = counts.ravel(), np.array([0.6, 0.3, 0.1])
-    for _ in range(40 if n.sum() else 0):
+    kind, word = np.nonzero(counts)
+    n = counts[kind, word]
+    p = np.stack([(n - 1) / kinds[kind], (counts.sum(axis=0)[word] - 1) / max(total, 1), 10.0 ** spelled[word]]) + 1e-300
+    known = p[0] + p[1]
+    half = SPELLING_CELLS // 2
+    cell = np.clip(np.rint(2 * np.log10(p[2] / known)), -half, half).astype(np.int64) + half
+    cell = cell * SHARE_CELLS + np.rint((SHARE_CELLS - 1) * p[0] / known).astype(np.int64)
+    p /= p.sum(axis=0)  # only their proportions matter
+    return np.concatenate([np.bincount(cell, w, SPELLING_CELLS * SHARE_CELLS) for w in (n, *(p * n))])
+
+
+def mixture(cells: np.ndarray) -> np.ndarray:
+    """Weights of the three predictions, by expectation maximisation over the grid."""
+    n, *p = cells.reshape(4, -1)
+    p, n, weights = np.stack(p)[:, n > 0] / n[n > 0], n[n > 0], np.array([0.6, 0.3, 0.1])
+    for _ in range(100 if len(n) else 0):
         part = weights[:, None] * p
         part /= np.maximum(part.sum(axis=0), 1e-300)
         weights = np.maximum((part * n).sum(axis=1) / n.sum(), 1e-4)
@@ -250,20 +293,29 @@ def _mixture(sample: list[tuple[bytes, np.ndarray]], speller: Speller, kinds: np
     return weights
 
 
-def _priced(speller: Speller):
-    """Worker: for each chunk, counts and spelling of its words in this bucket."""
+def _spelled(speller: Speller, kinds: np.ndarray, total: int):
+    """Worker: counts and spelling of the words of each bucket, and its part of the grid."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, data, places in zip(*(c.to_pylist() for c in batch.columns)):
-                words, total = _words(data)
+                words, counts = _words(data)
                 spelled = speller.log10(words).astype(np.float32)
-                rows = [(chunk, pack(key, (total[:, at], spelled[at]))) for chunk, at in unpack(places)[0]]
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["key", "data"])
+                columns = [pa.array([key]), pa.array([pack(counts, spelled)], pa.binary()), pa.array([places], pa.binary()), pa.array([mixture_cells(counts, spelled, kinds, total)], pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "facts", "places", "cells"])
 
     return work
 
 
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Worker: for each chunk, counts and spelling of its words in this bucket."""
+    for batch in batches:
+        for key, facts, places in zip(*(c.to_pylist() for c in batch.columns)):
+            counts, spelled = unpack(facts)
+            rows = [(chunk, pack(key, (counts[:, at], spelled[at]))) for chunk, at in unpack(places)[0]]
+            yield key_rows(rows)
+
+
 def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.ndarray):
     """Worker: scores the documents of one chunk."""
     total, distinct, kinds = int(stats[0]), int(stats[1]), np.maximum(stats[3:], 1)
@@ -302,7 +354,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
     body = F.coalesce(F.col(text), F.lit(""))
     uid = F.xxhash64(F.col(key), body)
     slim = docs.select(uid.alias("uid"), F.coalesce(trains, F.lit(False)).cast("long").alias("trains"), body.cast("binary").alias("text"))
-    centres = _kinds(slim)
+    centres = _kinds(slim.where("trains = 1"))
     rows = "key long, data binary"
     texts = slim.mapInArrow(packed_documents(parts), rows)
     words = texts.groupBy("key").applyInPandas(_gather(centres, parts), rows)
@@ -321,20 +373,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
     mean = trained.select(F.posexplode("weights").alias("at", "w"), "n").groupBy("at").agg(F.sum(F.col("w") * F.col("n")) / F.sum("n")).orderBy("at").toPandas()
     if len(mean):
         speller.weights = mean.iloc[:, 1].to_numpy().reshape(speller.weights.shape)
-    sample = counted.orderBy(F.hash("key"), "key").limit(1).select("words").mapInArrow(_some_words, "data binary").collect()
-    weights = _mixture([unpack(r[0]) for r in sample], speller, stats[3:], int(stats[0]))
-    facts = counted.select("key", "words", "places").mapInArrow(_priced(speller), rows)
+    spelled = counted.select("key", "words", "places").mapInArrow(_spelled(speller, np.maximum(stats[3:], 1), int(stats[0])), "key long, facts binary, places binary, cells array<double>")
+    spelled = scratch.write(spelled, "spelled")
+    scratch.drop("words")
+    cells = spelled.select(F.posexplode("cells").alias("at", "n")).groupBy("at").agg(F.sum("n")).orderBy("at").toPandas()
+    weights = mixture(cells.iloc[:, 1].to_numpy() if len(cells) else np.zeros(4 * SPELLING_CELLS * SHARE_CELLS))
+    facts = spelled.select("key", "facts", "places").mapInArrow(_dealt, rows)
     scored = texts.union(facts).groupBy("key").applyInPandas(_scored(centres, parts, stats, weights), "uid long, n_tokens long, n_known long, base_score double, score double")
     scored = scratch.write(scored.dropDuplicates(["uid"]), "scored")
     named = docs.select(F.col(key).alias(key), uid.alias("uid"), F.octet_length(body).alias("size"))
     bits = -F.col("score") / float(np.log10(2)) / F.greatest(F.col("size"), F.lit(1))
     return named.join(scored, "uid").select(key, "n_tokens", "n_known", F.lit(int(stats[0])).alias("train_tokens"), "base_score", "score", bits.alias("bits_per_byte"))
-
-
-def _some_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bounded number of the words of a bucket, evenly spread over the sorted list."""
-    for batch in batches:
-        for data in batch.column(0).to_pylist():
-            words, total = _words(data)
-            at = np.arange(0, len(words), max(1, len(words) // MIX_SAMPLE))
-            yield pa.RecordBatch.from_arrays([pa.array([pack(b" ".join([words[i] for i in at.tolist()]), total[:, at])], pa.binary())], ["data"])
