@@ -1,7 +1,7 @@
 """Log-probability of whole texts under a context-mixing language model.
 
 Words are spelled bit by bit: predictors for several hashed contexts (the last
-bytes of the word) are mixed by logistic weights, chosen by position and refined online, word after word.
+bytes of the word) are mixed by logistic weights, chosen by how many contexts are known and refined online, word after word.
 The spelling is mixed with the word's share of the corpus and of texts of its kind.  All
 corpus counts stay in tables: words travel to the task that counts them, and their counts back
 to the documents that use them.
@@ -27,7 +27,8 @@ from reconcilia.shipping import ship_by_value
 ship_by_value(__name__)
 
 #: Hashed contexts: the last 0 to 4 bytes of the word; slots of each table.
-ORDERS, SLOTS = 5, 1 << 16
+ORDERS, SLOT_BITS = 5, 18
+SLOTS = 1 << SLOT_BITS
 #: Kinds of text, told apart by their letters, and groups that a task finds on the way to them.
 KINDS, GROUPS = 6, 24
 #: Grid on which the final mixture is fitted: how spelling compares with counts, and how both counts compare.
@@ -37,10 +38,10 @@ END = b" "
 
 @dataclass
 class Speller:
-    """Bit predictors (log-odds per slot and context) and their weights by position in the word and bit."""
+    """Bit predictors (zeros and ones seen per context and slot) and their weights by known contexts and bit."""
 
     tables: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full((8, 8, ORDERS), 1.0 / ORDERS))
+    weights: np.ndarray = field(default_factory=lambda: np.full((ORDERS + 1, 8, ORDERS), 0.3))
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log-probability of each word and its end."""
@@ -48,28 +49,35 @@ class Speller:
         for part in _blocks(words):
             steps, which, _, start = spelling_steps(part)
             price = np.zeros(len(steps))
-            for gate, b, bit, slots in _bits(steps):
-                p = self._mixed(self._inputs(slots), gate, b)
+            for b, bit, slots in _bits(steps):
+                p = self._mixed(*self._inputs(slots), b)
                 price += np.log10(np.where(bit, p, 1 - p))
             out.append(np.add.reduceat(price[which], start))
         return np.concatenate(out)
 
     def learn(self, words: list[bytes], rate: float = 0.1, batch: int = 2048) -> None:
-        """Refine the weights online, a small batch of spelling steps after the other."""
+        """Refine the weights online, a small batch of spelling steps after the other.
+
+        The tables know these words, so each step is predicted as if it had been seen once less.
+        """
         for part in _blocks(words):
             steps, _, count, _ = spelling_steps(part)
             order = np.random.default_rng(len(steps)).permutation(len(steps))
             for at in range(0, len(order), batch):
                 i = order[at : at + batch]
-                for gate, b, bit, slots in _bits(steps[i]):
-                    inputs = self._inputs(slots)
+                for b, bit, slots in _bits(steps[i]):
+                    inputs, gate = self._inputs(slots, bit)
                     error = count[i] * (bit - self._mixed(inputs, gate, b))
-                    total = np.maximum(np.bincount(gate, count[i], 8), 1)
+                    total = np.maximum(np.bincount(gate, count[i], ORDERS + 1), 1)
                     for o in range(ORDERS):
-                        self.weights[:, b, o] += rate * np.bincount(gate, error * inputs[o], 8) / total
+                        self.weights[:, b, o] += rate * np.bincount(gate, error * inputs[o], ORDERS + 1) / total
 
-    def _inputs(self, slots: list[np.ndarray]) -> np.ndarray:
-        return np.stack([self.tables[o, s] for o, s in enumerate(slots)])
+    def _inputs(self, slots: list[np.ndarray], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log-odds of a set bit in each context, and the number of contexts seen at least twice."""
+        zeros, ones = (np.stack([self.tables[o, bit, s] for o, s in enumerate(slots)]) for bit in (0, 1))
+        if known is not None:
+            zeros, ones = np.maximum(zeros - (1 - known), 0), np.maximum(ones - known, 0)
+        return np.log((ones + 0.4) / (zeros + 0.4)), (zeros + ones >= 2).sum(axis=0)
 
     def _mixed(self, inputs: np.ndarray, gate: np.ndarray, b: int) -> np.ndarray:
         """Probability that a bit is set, by the weights of its gate."""
@@ -82,7 +90,7 @@ def _blocks(words: list[bytes], most: int = 1 << 16) -> Iterator[list[bytes]]:
 
 
 def spelling_steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct steps of spelling: a byte after the bytes before it in its word, at its position.
+    """Distinct steps of spelling: a byte after the last bytes before it in its word.
 
     Returns them with the step of every byte of the words and their ends, the number of
     bytes with each step, and where each word begins.  A step is priced once for all words that share it.
@@ -91,21 +99,21 @@ def spelling_steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     start = np.cumsum(size) - size
     data = np.frombuffer(END.join(words) + END, np.uint8)
     inside = np.arange(len(data)) - np.repeat(start, size)
-    step = data.astype(np.int64) | np.minimum(inside, 7) << 8 * ORDERS
+    step = data.astype(np.int64)
     for o in range(1, ORDERS):
         step[o:] |= np.where(inside[o:] >= o, data[:-o], 0).astype(np.int64) << 8 * o
     which, steps = pd.factorize(step)
     return steps, which, np.bincount(which, minlength=len(steps)), start
 
 
-def _bits(steps: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, list[np.ndarray]]]:
-    """Bit by bit: positions in the word, number of the bit, bits, and the slot of each context."""
-    byte, gate = steps & 255, steps >> 8 * ORDERS
+def _bits(steps: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Bit by bit: number of the bit, bits, and the slot of each context."""
+    byte, shift = steps & 255, np.uint64(64 - SLOT_BITS)
     before = (steps >> 8).astype(np.uint64)
     context = [((before & np.uint64((1 << 8 * o) - 1)) + np.uint64(o)) * np.uint64(0x9E3779B97F4A7C15) for o in range(ORDERS)]
     for b in range(8):
         node = ((byte | 256) >> (8 - b)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        yield gate, b, (byte >> (7 - b)) & 1, [((c ^ node) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)).astype(np.int64) for c in context]
+        yield b, (byte >> (7 - b)) & 1, [((c ^ node) * np.uint64(0xBF58476D1CE4E5B9) >> shift).astype(np.int64) for c in context]
 
 
 def text_words(data: bytes) -> list[bytes]:
@@ -227,7 +235,7 @@ def _words(data: bytes) -> tuple[list[bytes], np.ndarray]:
 
 def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Zeros and ones per slot over the distinct words of a task: spelling is for words that are new or rare."""
-    table, salt = np.zeros((ORDERS, 2, SLOTS)), 0
+    table, salt = np.zeros((ORDERS, 2, SLOTS), np.int64), 0
     for batch in batches:
         for key, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words, total = _words(data)
@@ -235,9 +243,9 @@ def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words = [w for w, n in zip(words, seen.tolist()) if n]
             for part in _blocks(words):
                 steps, _, count, _ = spelling_steps(part)
-                for _, _, bit, slots in _bits(steps):
+                for _, bit, slots in _bits(steps):
                     for o, slot in enumerate(slots):
-                        table[o] += np.bincount(bit * SLOTS + slot, count, 2 * SLOTS).reshape(2, SLOTS)
+                        np.add.at(table[o], (bit, slot), count)
     yield pa.RecordBatch.from_arrays([pa.array([o * 64 + salt for o in range(ORDERS)]), pa.array([pack(t) for t in table], pa.binary())], ["key", "data"])
 
 
@@ -276,21 +284,22 @@ def mixture_cells(counts: np.ndarray, spelled: np.ndarray, kinds: np.ndarray, to
     known = p[0] + p[1]
     half = SPELLING_CELLS // 2
     cell = np.clip(np.rint(2 * np.log10(p[2] / known)), -half, half).astype(np.int64) + half
-    cell = cell * SHARE_CELLS + np.rint((SHARE_CELLS - 1) * p[0] / known).astype(np.int64)
+    cell = (kind * SPELLING_CELLS + cell) * SHARE_CELLS + np.rint((SHARE_CELLS - 1) * p[0] / known).astype(np.int64)
     p /= p.sum(axis=0)  # only their proportions matter
-    return np.concatenate([np.bincount(cell, w, SPELLING_CELLS * SHARE_CELLS) for w in (n, *(p * n))])
+    return np.concatenate([np.bincount(cell, w, len(kinds) * SPELLING_CELLS * SHARE_CELLS) for w in (n, *(p * n))])
 
 
-def mixture(cells: np.ndarray) -> np.ndarray:
-    """Weights of the three predictions, by expectation maximisation over the grid."""
-    n, *p = cells.reshape(4, -1)
-    p, n, weights = np.stack(p)[:, n > 0] / n[n > 0], n[n > 0], np.array([0.6, 0.3, 0.1])
-    for _ in range(100 if len(n) else 0):
-        part = weights[:, None] * p
-        part /= np.maximum(part.sum(axis=0), 1e-300)
-        weights = np.maximum((part * n).sum(axis=1) / n.sum(), 1e-4)
-        weights /= weights.sum()
-    return weights
+def mixture(cells: np.ndarray, kinds: int) -> np.ndarray:
+    """For each kind, weights of the three predictions, by expectation maximisation over the grid."""
+    out = np.tile([0.6, 0.3, 0.1], (kinds, 1))
+    for k, (n, *p) in enumerate(cells.reshape(4, kinds, -1).swapaxes(0, 1)):
+        p, n = np.stack(p)[:, n > 0] / n[n > 0], n[n > 0]
+        for _ in range(100 if len(n) else 0):
+            part = out[k][:, None] * p
+            part /= np.maximum(part.sum(axis=0), 1e-300)
+            out[k] = np.maximum((part * n).sum(axis=1) / n.sum(), 1e-4)
+            out[k] /= out[k].sum()
+    return out
 
 
 def _spelled(speller: Speller, kinds: np.ndarray, total: int):
@@ -333,7 +342,7 @@ def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.nd
         spelled = 10.0 ** np.concatenate([facts[b][1] for b in used]).astype(float)
         seen = counts.sum(axis=0)
         base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
-        price = np.log10(weights[0] * counts / kinds[:, None] + weights[1] * seen / max(total, 1) + weights[2] * spelled + 1e-300)
+        price = np.log10(weights[:, [0]] * counts / kinds[:, None] + weights[:, [1]] * seen / max(total, 1) + weights[:, [2]] * spelled + 1e-300)
         kind = np.repeat([_kind(t, centres) for t in own], size)
         summed = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((seen[at] > 0).astype(np.int64), base[at], price[kind, at])]
         # The kind of a text is part of its code.
@@ -364,11 +373,10 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
         stats = np.zeros(3 + len(centres), np.int64)
     # Tables of fixed size: summed in two steps, then sent to every task.
     tables = counted.select("key", "words").mapInArrow(_context_counts, rows).groupBy("key").applyInPandas(_summed, rows).groupBy("key").applyInPandas(_summed, rows).toPandas()
-    odds = np.zeros((ORDERS, SLOTS))
+    seen = np.zeros((ORDERS, 2, SLOTS), np.float32)
     for at, data in zip(tables["key"], tables["data"]):
-        zeros, ones = unpack(data)[0]
-        odds[at // 64] = np.log((ones + 0.4) / (zeros + 0.4))
-    speller = Speller(np.clip(odds, -12, 12).astype(np.float32))
+        seen[at // 64] = unpack(data)[0]
+    speller = Speller(seen)
     trained = counted.select("words").mapInArrow(_trained(speller.tables), "weights array<double>, n long").where("n > 0")
     mean = trained.select(F.posexplode("weights").alias("at", "w"), "n").groupBy("at").agg(F.sum(F.col("w") * F.col("n")) / F.sum("n")).orderBy("at").toPandas()
     if len(mean):
@@ -377,7 +385,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
     spelled = scratch.write(spelled, "spelled")
     scratch.drop("words")
     cells = spelled.select(F.posexplode("cells").alias("at", "n")).groupBy("at").agg(F.sum("n")).orderBy("at").toPandas()
-    weights = mixture(cells.iloc[:, 1].to_numpy() if len(cells) else np.zeros(4 * SPELLING_CELLS * SHARE_CELLS))
+    weights = mixture(cells.iloc[:, 1].to_numpy(), len(centres))
     facts = spelled.select("key", "facts", "places").mapInArrow(_dealt, rows)
     scored = texts.union(facts).groupBy("key").applyInPandas(_scored(centres, parts, stats, weights), "uid long, n_tokens long, n_known long, base_score double, score double")
     scored = scratch.write(scored.dropDuplicates(["uid"]), "scored")

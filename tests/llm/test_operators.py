@@ -191,8 +191,8 @@ def test_kinds_and_mixture():
     centres, weight = language_model.cluster(points, np.ones(600), 3)
     assert np.allclose(np.sort(centres[:, 0]), [0, 1, 5], atol=0.1) and weight.tolist() == [200] * 3
     # Words seen once can only be spelled; frequent words of one kind are known best from that kind.
-    rare = language_model.mixture(language_model.mixture_cells(np.ones((1, 50), int), np.full(50, -3.0), np.array([50]), 50))
-    often = language_model.mixture(language_model.mixture_cells(np.array([[900, 0], [0, 900]]), np.full(2, -9.0), np.array([900, 900]), 1800))
+    rare = language_model.mixture(language_model.mixture_cells(np.ones((1, 50), int), np.full(50, -3.0), np.array([50]), 50), 1)[0]
+    often = language_model.mixture(language_model.mixture_cells(np.array([[900, 0], [0, 900]]), np.full(2, -9.0), np.array([900, 900]), 1800), 2)[0]
     assert rare.argmax() == 2 and rare[2] > 0.99 and often.argmax() == 0 and often[0] > 0.99
 
 
