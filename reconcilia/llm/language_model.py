@@ -310,7 +310,7 @@ def _spelled(speller: Speller, kinds: np.ndarray, total: int):
             for key, data, places in zip(*(c.to_pylist() for c in batch.columns)):
                 words, counts = _words(data)
                 spelled = speller.log10(words).astype(np.float32)
-                columns = [pa.array([key]), pa.array([pack(counts, spelled)], pa.binary()), pa.array([places], pa.binary()), pa.array([mixture_cells(counts, spelled, kinds, total)], pa.list_(pa.float64()))]
+                columns = [pa.array([key]), pa.array([pack(counts, spelled)], pa.binary()), pa.array([places], pa.binary()), pa.array([pack(mixture_cells(counts, spelled, kinds, total))], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "facts", "places", "cells"])
 
     return work
@@ -381,11 +381,11 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
     mean = trained.select(F.posexplode("weights").alias("at", "w"), "n").groupBy("at").agg(F.sum(F.col("w") * F.col("n")) / F.sum("n")).orderBy("at").toPandas()
     if len(mean):
         speller.weights = mean.iloc[:, 1].to_numpy().reshape(speller.weights.shape)
-    spelled = counted.select("key", "words", "places").mapInArrow(_spelled(speller, np.maximum(stats[3:], 1), int(stats[0])), "key long, facts binary, places binary, cells array<double>")
+    spelled = counted.select("key", "words", "places").mapInArrow(_spelled(speller, np.maximum(stats[3:], 1), int(stats[0])), "key long, facts binary, places binary, cells binary")
     spelled = scratch.write(spelled, "spelled")
     scratch.drop("words")
-    cells = spelled.select(F.posexplode("cells").alias("at", "n")).groupBy("at").agg(F.sum("n")).orderBy("at").toPandas()
-    weights = mixture(cells.iloc[:, 1].to_numpy(), len(centres))
+    cells = spelled.select((F.col("key") % 64).alias("key"), F.col("cells").alias("data")).groupBy("key").applyInPandas(_summed, rows).collect()
+    weights = mixture(sum(unpack(r["data"])[0] for r in cells) if cells else np.zeros(0), len(centres))
     facts = spelled.select("key", "facts", "places").mapInArrow(_dealt, rows)
     scored = texts.union(facts).groupBy("key").applyInPandas(_scored(centres, parts, stats, weights), "uid long, n_tokens long, n_known long, base_score double, score double")
     scored = scratch.write(scored.dropDuplicates(["uid"]), "scored")
