@@ -71,18 +71,22 @@ def read_archive(scratch: Scratch, path: str) -> DataFrame:
     is cut off or states no length ends its file: it and what follows are left out.
     """
     text = scratch.spark.read.option("lineSep", MAGIC).text(path)
-    # The same files are cut into the same splits in every scan, so a piece keeps its number.
+    header = F.substring_index("value", END, 1)
+    length = F.expr("try_cast(length AS long)")
     pieces = text.select(
         F.monotonically_increasing_id().alias("nth"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
+        (F.octet_length(F.col("value").cast("binary")) + len(MAGIC)).cast("long").alias("size"),
+        F.octet_length(header).alias("head"),
+        _field(header, "Content-Length").alias("length"),
         F.col("value").cast("binary").alias("bytes"),
-        F.substring_index("value", END, 1).alias("header"),
     )
-    length = F.expr("try_cast(length AS long)")
-    size = (F.octet_length("bytes") + len(MAGIC)).cast("long").alias("size")
-    slim = pieces.select("nth", "file", "split", size, F.octet_length("header").alias("head"), _field(F.col("header"), "Content-Length").alias("length"))
-    slim = scratch.write(slim.withColumn("span", len(MAGIC) + F.col("head") + len(END) + length + len(END)).drop("length"), "slim")
+    pieces = pieces.withColumn("span", len(MAGIC) + F.col("head") + len(END) + length + len(END)).drop("length")
+    # Another scan may cut the files into other splits and number the pieces anew, so they are
+    # numbered once and stored with their bytes.
+    pieces = scratch.write(pieces, "pieces", compression="zstd")
+    slim = pieces.drop("bytes")
     # Offset: the bytes before a piece in its split and in the splits before it. The first piece of
     # a file ends with the first magic; every other piece starts with one.
     splits = slim.groupBy("file", "split").agg(F.sum("size").alias("total"))
@@ -101,7 +105,8 @@ def read_archive(scratch: Scratch, path: str) -> DataFrame:
     others = owned.where(~whole).select("nth", "file", "offset", F.col("owner.offset").alias("record"), (F.coalesce(F.col("offset") < F.col("owner.next"), F.lit(False))).alias("used"))
     others = scratch.write(others, "others")
     first = slim.groupBy("file").agg(F.min(F.struct("split", "nth")).alias("lead")).select("lead.nth")
-    alone = pieces.join(others.select("nth").union(first), "nth", "left_anti").select("bytes")
+    apart = scratch.write(others.select("nth").union(first), "apart")  # its known size spares a shuffle of all bytes
+    alone = pieces.join(apart, "nth", "left_anti").select("bytes")
     parts = pieces.join(others.where("used"), "nth").groupBy(others["file"], "record").agg(F.sort_array(F.collect_list(F.struct("offset", "bytes"))).alias("parts"))
     magic = F.lit(MAGIC).cast("binary")
     glued = F.aggregate(F.slice("parts", F.lit(2), F.size("parts") - 1), F.get("parts", F.lit(0))["bytes"], lambda a, p: F.concat(a, magic, p["bytes"]))

@@ -132,6 +132,21 @@ def test_archive_round_trip(spark):
     assert warc.archived_pages(spark, pages.limit(0)).count() == 0
 
 
+def test_archive_is_read_whole_when_later_scans_are_split_otherwise(spark):
+    inner = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # a made-up record inside a payload
+    pages = spark.createDataFrame([(i, "", f"{i}" * 50 + inner * (i % 3)) for i in range(200)], "page_id long, url string, html string")
+    name = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "2k")
+        records = warc.archived_pages(spark, pages.coalesce(1))
+        spark.conf.set(name, "1g")
+        got = {r.page_id: r.payload_bytes for r in records.collect()}
+    finally:
+        spark.conf.set(name, usual)
+    assert got == {r.page_id: len(r.html) for r in pages.collect()}
+
+
 def test_encoding_equals_the_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
