@@ -15,7 +15,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcilia.llm.common import Scratch
@@ -52,16 +52,21 @@ def _majority(hashed: np.ndarray) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashed)).tobytes(), "big")
 
 
+def row_identity(key: str = "doc_id", text: str = "text") -> Column:
+    """A number for each pair of id and text; both may be null."""
+    return F.xxhash64(F.col(key).isNull(), F.col(key), F.col(text))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, fp) with the fingerprint as a signed 64-bit number."""
+    """(doc_id, fp, uid) with the fingerprint as a signed 64-bit number, and the row's identity."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), batch.column(2)], ["doc_id", "fp", "uid"])
 
-    slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return slim.mapInArrow(work, "doc_id long, fp long")
+    slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), row_identity(key, text).alias("uid"))
+    return slim.mapInArrow(work, "doc_id long, fp long, uid long")
 
 
 def _golay() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,6 +178,11 @@ def _compare(distance: int):
     return work
 
 
+def _check_distance(distance: int) -> None:
+    if not 0 <= distance <= 3:
+        raise ValueError("the keys find fingerprints up to 3 bits apart")
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -183,11 +193,15 @@ def near_duplicates(
     comparison, so thousands of copies cost one row.  Documents with a null id join the
     component of their fingerprint but never name one.
     """
-    if not 0 <= distance <= 3:
-        raise ValueError("the keys find fingerprints up to 3 bits apart")
+    _check_distance(distance)
     scratch = Scratch(spark, "simhash")
-    prints = scratch.write(fingerprints(docs, shingle, key, text), "prints")
+    prints = scratch.write(fingerprints(docs, shingle, key, text).drop("uid"), "prints")
     reps = scratch.write(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")), "reps")
+    return prints.join(_components(scratch, reps, distance), "fp").select("doc_id", "fp", "component_id")
+
+
+def _components(scratch: Scratch, reps: DataFrame, distance: int) -> DataFrame:
+    """(fp, component_id): the smallest ``rep`` reachable from each fingerprint of ``reps``."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,12 +213,23 @@ def near_duplicates(
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(distance), "u long, v long")
     groups = connected_components(scratch, links)
     named = reps.join(groups, F.col("rep") == F.col("node"), "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
-    named = scratch.write(named, "named")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return scratch.write(named, "named")
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id; columns unchanged."""
-    groups = near_duplicates(spark, docs, shingle, distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest doc_id; columns unchanged.
+
+    A document with a null doc_id stays only if no other of its group has one.  Different texts
+    that share a doc_id are documents of their own; of rows equal in doc_id and text one stays.
+    """
+    _check_distance(distance)
+    scratch = Scratch(spark, "simhash")
+    prints = scratch.write(fingerprints(docs, shingle), "prints")
+    # Fingerprints stand for themselves here, as ids may be null or repeated.
+    reps = scratch.write(prints.select("fp", F.col("fp").alias("rep")).distinct(), "reps")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "uid")
+    best = prints.groupBy("fp").agg(F.min(order).alias("best"))
+    firsts = best.join(_components(scratch, reps, distance), "fp").groupBy("component_id").agg(F.min("best").alias("best"))
+    uid = "_row_identity"
+    kept = docs.withColumn(uid, row_identity()).join(firsts.select(F.col("best.uid").alias(uid)), uid, "left_semi")
+    return kept.dropDuplicates([uid]).select(*docs.columns)

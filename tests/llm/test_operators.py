@@ -103,6 +103,15 @@ def test_near_duplicates_match_brute_force(spark, docs, none):
     assert simhash.near_duplicates(spark, none).count() == 0
 
 
+def test_one_document_stays_of_each_group_also_with_null_and_repeated_ids(spark, none):
+    texts = {i: t for i, t, *_ in made_up_texts()}
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[1]), (9, texts[1]), (6, texts[2]), (6, texts[2]), (7, texts[4]), (7, texts[6]), (None, texts[8]), (None, texts[8])]
+    odd = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows], DOCS)
+    got = sorted(((r.doc_id, r.text) for r in simhash.keep_first(spark, odd).collect()), key=str)
+    assert got == sorted([(None, texts[0]), (4, texts[1]), (6, texts[2]), (7, texts[4]), (7, texts[6]), (None, texts[8])], key=str)
+    assert simhash.keep_first(spark, none).count() == 0
+
+
 def test_repeated_strings_match_brute_force(spark, docs, none):
     rows = {r.doc_id: r for r in repeats.remove_repeats(spark, docs).collect()}
     first: dict[bytes, int] = {}
