@@ -57,6 +57,7 @@ def write_archive(scratch: Scratch, pages: DataFrame, path: str, key: str = "pag
     )
     # Spark's text writer ends each row with the line separator, which here is the end of a record.
     records.select(F.concat(header, F.octet_length(block), F.lit(END), block).alias("value")).write.option("lineSep", END).text(path)
+    scratch.drop("digests", "shared", "repeats")
 
 
 def _field(header: Column, name: str) -> Column:
