@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import ann, bpe, language_model, mixing, quality, repeats, sharding, simhash, toxicity, warc
+from reconcilia.llm import ann, bpe, language_model, mixing, phrases, quality, repeats, sharding, simhash, toxicity, warc
 from reconcilia.llm.common import read_table
 
 
@@ -71,3 +71,8 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False))
     scored = language_model.score_texts(spark, read_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(spark, read_table(spark, tables_dir, "documents"))
