@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import ann, bpe, language_model, mixing, phrases, quality, repeats, sharding, simhash, toxicity, warc
+from reconcilia.llm import ann, bpe, language_model, manifest, mixing, phrases, quality, repeats, sharding, simhash, toxicity, warc
 from reconcilia.llm.common import read_table
 
 
@@ -76,3 +76,9 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrases.collocations(spark, read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked after a fifth of the texts lost their capital letters."""
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return manifest.build(spark, read_table(spark, tables_dir, "documents"), F.when(tampered, manifest.lower_cased()))
