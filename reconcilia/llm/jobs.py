@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm import ann, bpe, language_model, manifest, mixing, phrases, quality, repeats, sharding, simhash, toxicity, warc
+from reconcilia.llm import ann, bpe, embeddings, language_model, manifest, mixing, phrases, quality, repeats, sharding, simhash, toxicity, warc
 from reconcilia.llm.common import read_table
 
 
@@ -82,3 +82,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merkle proof of every document, checked after a fifth of the texts lost their capital letters."""
     tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     return manifest.build(spark, read_table(spark, tables_dir, "documents"), F.when(tampered, manifest.lower_cased()))
+
+
+def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fifth."""
+    return embeddings.rate_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
