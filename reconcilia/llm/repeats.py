@@ -107,7 +107,7 @@ def _blocks(size: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
 def hashes_at(data: np.ndarray, at: np.ndarray, most: int = 1 << 20) -> np.ndarray:
     """Hash of the ``LENGTH`` bytes from each of the given positions, which ascend."""
     out = np.zeros(len(at), np.uint64)
-    for begin in range(0, len(data), most):
+    for begin in range(int(at[0]), int(at[-1]) + 1, most) if len(at) else ():
         i = slice(*np.searchsorted(at, [begin, begin + most]))
         if i.start < i.stop:
             out[i] = rolling_hash(data[begin : begin + most + LENGTH], LENGTH)[at[i] - begin]
@@ -124,33 +124,54 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
     return at
 
 
-def earlier_matches(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For suffixes starting at ``at``: whether one from a smaller document shares its first ``LENGTH`` bytes.
+def earlier_matches(data: np.ndarray, begin: np.ndarray, count: np.ndarray, doc: np.ndarray, most: int = 1 << 20) -> np.ndarray:
+    """For each suffix, stretch by stretch: whether a smaller document has its first ``LENGTH`` bytes too.
 
-    The positions ascend.
+    Stretch i holds the ``count[i]`` suffixes from ``begin[i]`` on, of document ``doc[i]``.  The stretches ascend and don't overlap.
+    Equal strings have equal hashes, so suffixes are compared by ranges of their hash, about ``most`` at a time.
     """
-    if not len(at):
-        return np.zeros(0, bool)
-    # Only suffixes whose first bytes occur twice need to be sorted.
-    hashed = hashes_at(data, at)
-    order = np.argsort(hashed, kind="stable")
-    same = hashed[order][1:] == hashed[order][:-1]
-    often = np.sort(order[np.r_[same, False] | np.r_[False, same]])
-    if not len(often):
-        return np.zeros(len(at), bool)
-    words = np.zeros((len(often), 56), np.uint8)
-    words[:, :LENGTH] = data[at[often][:, None] + np.arange(LENGTH)]
+    first, total = np.cumsum(count) - count, int(count.sum())
+    hashed = np.empty(total, np.uint64)
+    for i in _blocks(count) if total else ():
+        hashed[first[i.start] : first[i.stop - 1] + count[i.stop - 1]] = hashes_at(data, _positions(begin[i], count[i]))
+    parts = min(1 + total // most, 1 << 16)
+    part = ((hashed >> np.uint64(40)) % np.uint64(parts)).astype(np.uint16)
+    found = np.zeros(total, bool)
+    for k in range(parts):
+        at = np.flatnonzero(part == k)
+        # Only suffixes whose first bytes occur twice need to be sorted.
+        order = np.argsort(hashed[at])
+        same = hashed[at[order[1:]]] == hashed[at[order[:-1]]]
+        at = np.sort(at[order[np.r_[same, False] | np.r_[False, same]]]) if len(at) > 1 else at[:0]
+        stretch = np.searchsorted(first, at, "right") - 1
+        found[at] = _smaller_matches(data, begin[stretch] + at - first[stretch], doc[stretch])
+    return found
+
+
+def _positions(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All positions of the given stretches, one after the other."""
+    return np.arange(int(count.sum())) + np.repeat(begin - np.cumsum(count) + count, count)
+
+
+def _smaller_matches(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For suffixes starting at ``at``: whether one from a smaller document shares its first ``LENGTH`` bytes."""
+    words = np.zeros((len(at), 56), np.uint8)
+    for i in range(LENGTH):
+        words[:, i] = data[at + i]
     words = words.view(">u8").astype(np.uint64)
     order = np.lexsort(words.T[::-1])
-    words, ids = words[order], doc[often][order]
+    ids, new = doc[order], np.zeros(len(at), bool)
+    for column in words.T:
+        new[1:] |= column[order[1:]] != column[order[:-1]]
+    del words
     # Suffixes with a common prefix of LENGTH bytes or more are neighbours in suffix order.
-    group = np.cumsum(np.r_[0, (words[1:] != words[:-1]).any(axis=1)])
+    group = np.cumsum(new)
     before, after = nearest_smaller(ids), len(ids) - 1 - nearest_smaller(ids[::-1])[::-1]
     match = (before >= 0) & (group[before] == group)
     inside = after < len(ids)
     match[inside] |= group[after[inside]] == group[inside]
     found = np.zeros(len(at), bool)
-    found[often[order]] = match
+    found[order] = match
     return found
 
 
@@ -204,7 +225,7 @@ def _strings(buckets: int):
         flags = [(s.astype(np.uint64) * np.uint64(buckets) + np.uint64(b)) for b, s in (p for p in parts if len(p) == 2)]
         known = np.sort(np.concatenate(flags)) if flags else np.zeros(0, np.uint64)
         found: list[tuple] = []
-        for uid, ids, texts in (p for p in parts if len(p) == 3):
+        for uid, ids, texts in (part for p in parts if len(p) == 3 for part in _portions(*p)):
             piece, text, begin, count, data = runs(texts)
             short = (piece // np.uint64(buckets)).astype(np.uint32).astype(np.uint64) * np.uint64(buckets) + piece % np.uint64(buckets)
             at = np.minimum(np.searchsorted(known, short), max(len(known) - 1, 0))
@@ -235,6 +256,12 @@ def _strings(buckets: int):
     return work
 
 
+def _portions(uid: np.ndarray, ids: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Neighbouring documents with about 1 MB of text together, as hashing takes many times the memory of the text."""
+    for i in _blocks(np.array([len(t) for t in texts], np.int64)):
+        yield uid[i], ids[i], texts[i]
+
+
 def _small(uid: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple:
     """Positions with every document named once."""
     new = np.ones(len(uid), bool)
@@ -286,11 +313,18 @@ def _matches(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # The first holder of each string may still share a part of it with another string.
     first = np.flatnonzero(~repeat)
     count = size[first] - LENGTH + 1
-    row = np.repeat(first, count)
-    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    hit = earlier_matches(np.r_[data, np.zeros(2 * LENGTH, np.uint8)], start[row] + inside, ids[row])
-    row, inside = row[hit], inside[hit]
-    spans.append((uid[row], begin[row] + inside, begin[row] + inside + LENGTH))
+    hit = earlier_matches(np.r_[data, np.zeros(2 * LENGTH, np.uint8)], start[first], count, ids[first])
+    # Neighbouring matches of a stretch become one span.
+    edge = np.cumsum(count) - count
+    opens, ends = hit.copy(), hit.copy()
+    opens[1:] &= ~hit[:-1]
+    opens[edge] = hit[edge]
+    ends[:-1] &= ~hit[1:]
+    ends[edge + count - 1] = hit[edge + count - 1]
+    low, high = np.flatnonzero(opens), np.flatnonzero(ends)
+    at = np.searchsorted(edge, low, "right") - 1
+    row, low, high = first[at], low - edge[at], high - edge[at]
+    spans.append((uid[row], begin[row] + low, begin[row] + high + LENGTH))
     uid, low, high = (np.concatenate([s[i] for s in spans]) for i in range(3))
     return merge_spans(uid, low.astype(np.int64), high.astype(np.int64))
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -127,6 +128,20 @@ def test_repeated_strings_match_brute_force(spark, docs, none):
     assert repeats.remove_repeats(spark, none).count() == 0
 
 
+def test_matches_of_a_bucket_full_of_repeats_take_little_memory():
+    rng = np.random.default_rng(4)
+    text = rng.integers(97, 101, 200_000, np.uint8)
+    data = np.r_[text, text[::-1], text, np.full(50_000, 97, np.uint8), np.full(50_000, 97, np.uint8), np.zeros(100, np.uint8)]
+    begin = np.array([0, 200_000, 400_000, 600_000, 650_000])
+    count = np.array([200_000, 200_000, 200_000, 50_000, 50_000]) - 49
+    tracemalloc.start()
+    found = repeats.earlier_matches(data, begin, count, np.array([7, 8, 3, 5, 5]), most=1 << 14)
+    assert tracemalloc.get_traced_memory()[1] < 100 * len(data)
+    tracemalloc.stop()
+    by_stretch = np.split(found, np.cumsum(count)[:-1])
+    assert by_stretch[0].all() and not np.concatenate(by_stretch[1:]).any()
+
+
 def test_archive_round_trip(spark):
     inner = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # a made-up record inside a payload
     html = ["<p>a</p>", inner, "WARC/1.0\r\nContent-Length: 9999999\r\n\r\n", None, "", "<p>a</p>", "x\r\n\r\n" + inner * 2, "é" * 5000]
