@@ -109,6 +109,12 @@ def enrich_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def smoothie_nutrition_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nutrition facts of every written order, added up over its picks."""
+    requests, picks, catalog = _tables(spark, tables_dir)
+    return FR.nutrition_totals(O.build_orders(requests, picks, catalog), picks, catalog, read_table(spark, tables_dir, "fruit_responses"))
+
+
 def fetch_fruit_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch each distinct picked fruit's lookup URL once, on the executors; responses as rows."""
     from reconcilia.sources.http import fetch_distinct

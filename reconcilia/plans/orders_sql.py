@@ -84,6 +84,16 @@ ORDERS_FINAL = {
         "any_value(l.status) AS last_status, any_value(l.fetched_at) AS last_fetched_at "
         "FROM fruit_responses r JOIN latest l ON l.url = r.url GROUP BY r.url"
     ),
+    "smoothie_nutrition_totals": (
+        "SELECT p.order_id, count(*) AS n_picks, count(f.url) AS n_known, "
+        + ", ".join(
+            f"sum(CASE WHEN json_type(f.facts, '$.{n}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(f.facts ->> '$.{n}' AS DOUBLE) END) AS {n}"
+            for n in ("calories", "fat", "sugar", "carbohydrates", "protein")
+        )
+        + " FROM wpicks p LEFT JOIN (SELECT url, body -> '$.nutritions' AS facts FROM latest WHERE status = 200 "
+        "AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.nutritions') = 'OBJECT' END) f "
+        "ON f.url = 'https://produce-info.example/api/v2/fruit/' || url_encode(p.FRUIT_NAME) GROUP BY p.order_id"
+    ),
 }
 
 

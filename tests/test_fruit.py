@@ -1,10 +1,11 @@
 """Lookup URLs and JSON attributes against brute-force Python versions."""
 
+import datetime as dt
 import json
 import urllib.parse
 
 from reconcilia.jobs import orders
-from reconcilia.plans.fruit import LOOKUP_BASE_URL
+from reconcilia.plans.fruit import LOOKUP_BASE_URL, nutrition_totals
 
 
 def _pairs_hook(pairs):
@@ -94,3 +95,26 @@ def test_enrich_picks_has_one_row_per_attribute(spark, sf001):
         .count()
     )
     assert picks_per_url.count() == n_picks
+
+
+def test_nutrition_totals_of_hand_made_orders(spark):
+    """The orders, fruits and responses are made up for the test."""
+    at = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame([(1, "", ""), (2, "", "")], "order_id long, ingredients string, name_on_order string")
+    picks = [(1, 1, "Fig", at), (1, 1, "Fig", at), (1, 2, "Fig", at), (1, 3, "Red Plum", at), (2, 1, "Kiwi", at), (3, 1, "Fig", at)]
+    catalog = spark.createDataFrame([(1, "Fig", None), (2, "Fig", "figs"), (3, "Red Plum", None), (4, "Kiwi", None)], "catalog_row long, FRUIT_NAME string, SEARCH_ON string")
+    url = lambda name: LOOKUP_BASE_URL + name
+    later = at + dt.timedelta(days=1)
+    responses = [
+        (url("Fig"), at, 200, '{"nutritions": {"calories": 74, "fat": 0.5, "sugar": "16"}}', None),
+        (url("Red%20Plum"), at, 200, '{"nutritions": {"calories": 46}}', None),
+        (url("Kiwi"), at, 200, '{"nutritions": {"calories": 61}}', None),
+        (url("Kiwi"), later, 404, '{"error": "gone"}', None),
+    ]
+    got = nutrition_totals(
+        orders,
+        spark.createDataFrame(picks, "order_id long, pick_pos int, FRUIT_NAME string, picked_at timestamp"),
+        catalog,
+        spark.createDataFrame(responses, "url string, fetched_at timestamp, status int, body string, error string"),
+    )
+    assert {tuple(r) for r in got.collect()} == {(1, 3, 3, 194.0, 1.0, None, None, None), (2, 1, 0, None, None, None, None, None)}
