@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reconcilia.plans import leave_files
 from reconcilia.plans import leave_load as L
 from reconcilia.plans import leave_upload as U
 from reconcilia.sinks.files import stage
@@ -221,3 +222,8 @@ def upsert_balances_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_history_clash_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per validated upload period: stored periods of its email it overlaps, covers and partly covers."""
     return L.clash_counts(_load(spark, tables_dir).clashed)
+
+
+def leave_balance_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each stored balance as the upload files are loaded one after the other."""
+    return leave_files.balance_versions(_raw(spark, tables_dir), read_table(spark, tables_dir, "leave_balances"), read_table(spark, tables_dir, "employees"))

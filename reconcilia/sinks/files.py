@@ -13,20 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reconcilia.session import fresh_path
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as an object of it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
