@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a table that is written and read
 again before the next stage.  All stages but the last return documents.
+
+Null and empty texts fail the quality rules.  Null sources form a source of their own, ids may be null or
+repeated, further columns of any name pass through, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too; what is left of each document stays."""
-    return repeats.unrepeated_documents(spark, docs)
+    """Cut passages that an earlier document has too; documents of which the cut leaves fewer than 50 words go."""
+    return repeats.unrepeated_documents(spark, docs, least_words=50)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

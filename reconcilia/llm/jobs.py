@@ -21,7 +21,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
-    mixed = mixing.mix(spark, read_table(spark, tables_dir, "documents"))
+    mixed = mixing.mix(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select(
         "doc_id",
         F.col("m_size").alias("size"),
@@ -62,7 +62,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 50-byte strings that earlier documents have."""
-    cut = repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents"))
+    cut = repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("r_bytes").alias("n_bytes"), F.col("r_removed").alias("n_removed"), F.col("r_spans").alias("n_spans"), F.sha2("r_kept", 256).alias("kept_sha256"))
 
 

@@ -19,6 +19,8 @@ BINS = 16384
 #: Up to this many sources, the limits per source are sent to every task.
 BROADCAST_SOURCES = 100_000
 MOST_EPOCHS = 3
+#: What ``mix`` adds to a document.
+MIXED = ("m_size", "m_source_size", "m_target", "m_copies")
 
 
 def quality_weight(text: Column) -> Column:
@@ -56,7 +58,7 @@ def _scored(docs: DataFrame, text: str, source: str, key: str, weight: Column, s
     # A uniform number in (0, 1) that depends on the document and the seed alone, so reruns agree.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), crc), 11) + 0.5) / float(2**53)
     return docs.select(
-        "*",
+        F.struct(*docs.columns).alias("row"),
         F.size(words_of(F.col(text))).cast("long").alias("m_size"),
         F.col(source).alias("m_source"),
         F.struct((-F.log(uniform) / weight).alias("order"), F.col(key).alias("id"), crc.alias("crc")).alias("m_key"),
@@ -96,12 +98,17 @@ def _taken() -> Column:
 def mix(
     spark: SparkSession, docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weight: Column | None = None, seed: int = 17
 ) -> DataFrame:
-    """All documents with ``m_size``, ``m_source_size``, ``m_target`` and ``m_copies`` (how often the mix takes them).
+    """All documents with ``m_size``, ``m_source_size``, ``m_target`` and ``m_copies`` (how often the mix takes them), in place of columns so named.
 
     Null texts are empty and null sources form a source of their own.  Rows equal in
     key, source and text are taken together.  The last document of a source is the
     one whose size comes nearest to what is still missing.
     """
+    return _mix(spark, docs.drop(*MIXED), text, source, key, weight, seed).select("row.*", *MIXED)
+
+
+def _mix(spark: SparkSession, docs: DataFrame, text: str, source: str, key: str, weight: Column | None, seed: int) -> DataFrame:
+    """Each document as ``row``, whose columns can have any name, and the columns of ``MIXED``."""
     scratch = Scratch(spark, "mix")
     weight = quality_weight(F.col(text)) if weight is None else weight
     scored = _scored(docs, text, source, key, weight, seed)
@@ -118,7 +125,7 @@ def mix(
     picked = _taken() | F.coalesce(F.col("m_key") == F.col("closing"), F.lit(False))
     joined = scored.join(hint(final), F.col("m_source").eqNullSafe(F.col("l_source")))
     return joined.select(
-        *[scored[c] for c in docs.columns],
+        "row",
         "m_size",
         F.col("source_size").alias("m_source_size"),
         F.col("target").alias("m_target"),
@@ -126,8 +133,9 @@ def mix(
     )
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(
+    spark: SparkSession, docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weight: Column | None = None, seed: int = 17
+) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its columns unchanged."""
-    mixed = mix(spark, docs, **options).where(F.col("m_copies") > 0)
-    repeated = mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("m_copies"))).alias("m_copy"))
-    return repeated.select(*docs.columns)
+    mixed = _mix(spark, docs, text, source, key, weight, seed).where(F.col("m_copies") > 0)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("m_copies")))).select("row.*")

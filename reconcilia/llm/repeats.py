@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcilia.llm.common import Scratch
+from reconcilia.llm.common import Scratch, words_of
 from reconcilia.llm.packing import key_rows, pack, packed_documents, text_groups, unpack
 from reconcilia.shipping import ship_by_value
 
@@ -365,23 +365,33 @@ def document_uid(key: str, text: str):
     return F.xxhash64(F.col(key).cast("long"), F.col(text))
 
 
+#: What ``remove_repeats`` adds to a document.
+FOUND = {"r_bytes": "long", "r_removed": "long", "r_spans": "long", "r_kept": "binary"}
+
+
 def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
-    """All documents with ``r_bytes``, ``r_removed``, ``r_spans``, ``r_kept`` (the remaining bytes).
+    """All documents with ``r_bytes``, ``r_removed``, ``r_spans``, ``r_kept`` (the remaining bytes), in place of columns so named.
 
     Null texts are empty, and documents without an id keep all of their text.  With ``whole_characters``, a character
     is only removed when all of its bytes repeat, so that the rest stays valid text.
     """
+    return _cut(spark, docs.drop(*FOUND), key, text, whole_characters).select("row.*", *FOUND)
+
+
+def _cut(spark: SparkSession, docs: DataFrame, key: str, text: str, whole_characters: bool) -> DataFrame:
+    """Each document as ``row``, whose columns can have any name, and the columns of ``FOUND``."""
     scratch = Scratch(spark, "repeats")
     spans = scratch.write(repeated_spans(spark, docs, key, text), "spans")
-    marked = docs.withColumn("r_uid", document_uid(key, text)).join(spans, F.col("r_uid") == F.col("uid"), "left")
-    kept = docs.columns
-    schema = docs.select(*kept).schema.add("r_bytes", "long").add("r_removed", "long").add("r_spans", "long").add("r_kept", "binary")
-    at = kept.index(text)
+    packed = docs.select(F.struct(*docs.columns).alias("row"), document_uid(key, text).alias("uid"))
+    schema = packed.select("row").schema
+    for name, kind in FOUND.items():
+        schema = schema.add(name, kind)
+    at = docs.columns.index(text)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = defaultdict(list)
-            for value, low, high in zip(batch.column(at).to_pylist(), batch.column(len(kept)).to_pylist(), batch.column(len(kept) + 1).to_pylist()):
+            for value, low, high in zip(batch.column(0).field(at).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 data = (value or "").encode()
                 n, left, spans, last = len(data), [], 0, 0
                 if low:
@@ -396,15 +406,20 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
                 rest = b"".join([*left, data[last:]])
                 for name, x in (("r_bytes", n), ("r_removed", n - len(rest)), ("r_spans", spans), ("r_kept", rest)):
                     out[name].append(x)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *(pa.array(out[f], pa.binary() if f == "r_kept" else pa.int64()) for f in ("r_bytes", "r_removed", "r_spans", "r_kept"))], schema.names)
+            found = [pa.array(out[name], pa.binary() if kind == "binary" else pa.int64()) for name, kind in FOUND.items()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], ["row", *FOUND])
+
+    return packed.join(spans, "uid", "left").select("row", "low", "high").mapInArrow(work, schema)
 
-    return marked.select(*[docs[c] for c in kept], "low", "high").mapInArrow(work, schema)
 
+def unrepeated_documents(spark: SparkSession, docs: DataFrame, text: str = "text", least_words: int = 0) -> DataFrame:
+    """All documents without their repeated passages; a column ``n_chars`` follows the new text.
 
-def unrepeated_documents(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
-    """All documents without their repeated passages; a column ``n_chars`` follows the new text."""
-    cut = remove_repeats(spark, docs, text=text, whole_characters=True)
-    new = F.when(F.col(text).isNotNull(), F.col("r_kept").cast("string"))
+    Documents that the cut leaves with fewer than ``least_words`` words go; those that it doesn't touch stay.
+    """
+    cut = _cut(spark, docs, "doc_id", text, whole_characters=True)
+    new = F.when(F.col("row")[text].isNotNull(), F.col("r_kept").cast("string"))
+    cut = cut.where((F.col("r_removed") == 0) | (F.size(words_of(new)) >= least_words))
     values = {text: new} | ({"n_chars": F.length(new).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return cut.select(*[values.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return cut.select(*[values.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 

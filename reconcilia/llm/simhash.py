@@ -230,6 +230,5 @@ def keep_first(spark: SparkSession, docs: DataFrame, shingle: int = 3, distance:
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "uid")
     best = prints.groupBy("fp").agg(F.min(order).alias("best"))
     firsts = best.join(_components(scratch, reps, distance), "fp").groupBy("component_id").agg(F.min("best").alias("best"))
-    uid = "_row_identity"
-    kept = docs.withColumn(uid, row_identity()).join(firsts.select(F.col("best.uid").alias(uid)), uid, "left_semi")
-    return kept.dropDuplicates([uid]).select(*docs.columns)
+    packed = docs.select(row_identity().alias("uid"), F.struct(*docs.columns).alias("row"))
+    return packed.join(firsts.select("best.uid"), "uid", "left_semi").dropDuplicates(["uid"]).select("row.*")
