@@ -117,10 +117,19 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", tex
             parts = [pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *parts], ["id", "label", "slots", "share"])
 
-    # The sample is bounded, and only its hashed features leave the tasks.
-    rows = texts.mapInArrow(work, "id long, label int, slots array<int>, share array<float>").toArrow().sort_by("id")
-    arrays = lambda name: [a.values.to_numpy() for c in rows[name].chunks for a in c]
-    return train(list(zip(arrays("slots"), arrays("share"))), rows["label"].to_numpy())
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            lists = [[a.values.to_numpy().copy() for a in batch.column(i)] for i in (2, 3)]
+            rows += zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *lists)
+        rows.sort(key=lambda r: (r[0], len(r[2]), float(r[3][0])))
+        odds = train([r[2:] for r in rows], np.array([r[1] for r in rows], int))
+        yield pa.RecordBatch.from_arrays([pa.array([odds.astype(np.float32).tobytes()], pa.binary())], ["odds"])
+
+    # Training goes from text to text, so the bounded sample meets in one task.  The driver gets one number per slot.
+    features = texts.mapInArrow(work, "id long, label int, slots array<int>, share array<float>")
+    model = features.repartition(1).mapInArrow(learn, "odds binary").collect()
+    return np.frombuffer(model[0].odds, np.float32) if model else np.zeros(SLOTS, np.float32)
 
 
 class _Words(dict):
