@@ -52,7 +52,7 @@ def _numbered(scratch: Scratch, rows: DataFrame, order: list[str], name: str) ->
 
 
 def id_ranks(scratch: Scratch, leaves: DataFrame) -> DataFrame:
-    """``leaves`` (tree, id, leaf, row and more) with ``place``, their number from 0 by id within their tree.
+    """``leaves`` (tree, id, leaf, row and more) with ``place``, their number from 0 by id within their tree, and its ``size``.
 
     A null id comes first.  Leaves with the same id follow each other by digest.
     """
@@ -64,40 +64,40 @@ def id_ranks(scratch: Scratch, leaves: DataFrame) -> DataFrame:
     words = scratch.write(words, "bitmap")
     # The directory: rows before each block of a source, and before each word of a block.
     past = lambda keys, order: F.coalesce(F.sum("n").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = words.groupBy("tree", "block").agg(F.sum("n").alias("n")).select("tree", "block", past(["tree"], "block").alias("first"))
+    blocks = words.groupBy("tree", "block").agg(F.sum("n").alias("n")).select("tree", "block", past(["tree"], "block").alias("first"), F.sum("n").over(Window.partitionBy("tree")).alias("size"))
     words = words.withColumn("inside", past(["tree", "block"], "word")).join(blocks, ["tree", "block"])
-    words = words.select("tree", "word", "bits", (F.col("first") + F.col("inside")).alias("before"), (F.col("n") > F.bit_count("bits")).alias("repeats"))
+    words = words.select("tree", "word", "bits", "size", (F.col("first") + F.col("inside")).alias("before"), (F.col("n") > F.bit_count("bits")).alias("repeats"))
     ranked = leaves.join(words, ["tree", "word"])
     # Shifting out the leaf's own bit and those above it leaves the smaller ids.
     shift = lambda bits, by: F.call_function("shiftleft", bits, by)
     lower = F.bit_count(shift(shift(F.col("bits"), 63 - bit), F.lit(1)))
-    single = ranked.where(~F.col("repeats")).select(*leaves.columns, (F.col("before") + lower).alias("place"))
+    single = ranked.where(~F.col("repeats")).select(*leaves.columns, "size", (F.col("before") + lower).alias("place"))
     # A bit can't tell how often an id occurs, so words with repeated ids are numbered row by row.
     several = _numbered(scratch, ranked.where("repeats"), ["tree", "id", "leaf", "row"], "repeats")
     first = several.groupBy("tree", "word").agg(F.min("place").alias("first"))
-    several = several.join(first, ["tree", "word"]).select(*leaves.columns, (F.col("before") + F.col("place") - F.col("first")).alias("place"))
+    several = several.join(first, ["tree", "word"]).select(*leaves.columns, "size", (F.col("before") + F.col("place") - F.col("first")).alias("place"))
     return single.unionByName(several).drop("word")
 
 
 def _slots(nodes: DataFrame, *more: str) -> DataFrame:
-    """Parents of ``nodes``: (tree, place, slots, node); slots hold the digests (and ``more``) of the children from left to right."""
+    """Parents of ``nodes``: (tree, place, size, slots, node); slots hold the digests (and ``more``) of the children from left to right."""
     slot = F.struct((F.col("place") % FANOUT).alias("slot"), "node", *more)
-    parents = nodes.groupBy("tree", F.floor(F.col("place") / FANOUT).alias("place")).agg(F.array_sort(F.collect_list(slot)).alias("slots"))
+    parents = nodes.groupBy("tree", F.floor(F.col("place") / FANOUT).alias("place")).agg(
+        F.ceil(F.max("size") / FANOUT).alias("size"), F.array_sort(F.collect_list(slot)).alias("slots")
+    )
     return parents.withColumn("node", digest(F.array_join("slots.node", "")))
 
 
 def _levels(scratch: Scratch, nodes: DataFrame, name: str, *more: str) -> tuple[list[DataFrame], DataFrame]:
-    """All levels above ``nodes``, lowest first, and (tree, node, level) of what remains of each tree; lone nodes stay as they are."""
-    lone = lambda df: df.join(df.groupBy("tree").agg((F.max("place") == 0).alias("lone")), "tree")
+    """All levels above ``nodes`` (tree, place, size, node), lowest first, and (tree, node, level) of what remains of each tree; lone nodes stay as they are."""
     levels, tops = [], []
     while True:
-        counted = lone(nodes)
-        tops.append(counted.where("lone").select("tree", "node", F.lit(len(levels)).alias("level")))
-        rest = counted.where("NOT lone")
+        tops.append(nodes.where("size = 1").select("tree", "node", F.lit(len(levels)).alias("level")))
+        rest = nodes.where("size > 1")
         if rest.isEmpty():
             return levels, reduce(DataFrame.unionByName, tops)
         levels.append(scratch.write(_slots(rest, *(() if levels else more)), f"{name}-{len(levels) + 1}"))
-        nodes = levels[-1].select("tree", "place", "node")
+        nodes = levels[-1].select("tree", "place", "size", "node")
 
 
 def _path_step() -> Column:
@@ -138,10 +138,10 @@ def build(spark: SparkSession, docs: DataFrame, changed: Column | None = None, c
     found = F.lit(None).cast("string") if changed is None else changed
     leaves = docs.select(F.col(key).cast("long").alias("id"), tree.alias("tree"), leaf_digest(columns).alias("leaf"), found.alias("found"))
     leaves = scratch.write(leaves.withColumn("row", F.monotonically_increasing_id()), "leaves")
-    nodes = scratch.write(id_ranks(scratch, leaves).select("tree", "place", F.col("leaf").alias("node"), "id", "found"), "places")
+    nodes = scratch.write(id_ranks(scratch, leaves).select("tree", "place", "size", F.col("leaf").alias("node"), "id", "found"), "places")
     levels, subroots = _levels(scratch, nodes, "level", "id", "found")
     subroots = scratch.write(subroots, "subroots")
-    trees = scratch.write(_numbered(scratch, subroots, ["tree"], "trees").select(F.lit(TOP).alias("tree"), "place", "node", F.col("tree").alias("below"), "level"), "top")
+    trees = scratch.write(_numbered(scratch, subroots, ["tree"], "trees").select(F.lit(TOP).alias("tree"), "place", F.lit(subroots.count()).alias("size"), "node", F.col("tree").alias("below"), "level"), "top")
     above, root = _levels(scratch, trees, "above", "below", "level")
     empty = F.array().cast("array<struct<left: string, right: string>>")
     ends = root.select("tree", "level", empty.alias("path"), F.struct(F.col("node").alias("root")).alias("above"))
