@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconcilia.plans import fruit as FR
 from reconcilia.plans import orders as O
+from reconcilia.session import fresh_path
+from reconcilia.sinks.files import stage
+from reconcilia.sinks.responses import top_up_responses
+from reconcilia.sources.http import fetch_distinct
 from reconcilia.sources.tables import read_table
 
 
@@ -116,10 +120,22 @@ def smoothie_nutrition_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def fetch_fruit_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch each distinct picked fruit's lookup URL once, on the executors; responses as rows."""
-    from reconcilia.sources.http import fetch_distinct
+    """Fetch each distinct picked fruit's lookup URL once, on the executors; the stored responses."""
+    return stage(spark, fetch_distinct(FR.lookup_urls(read_table(spark, tables_dir, "smoothie_picks")), "url"), "responses")
 
-    return fetch_distinct(FR.lookup_urls(read_table(spark, tables_dir, "smoothie_picks")), "url")
+
+def refresh_fruit_responses(spark: SparkSession, tables_dir: str, answers_path: str | None = None) -> DataFrame:
+    """Per needed lookup URL: the state of its stored response; those missing, failed or old are fetched.
+
+    Answers are added to ``answers_path`` (a new folder unless given), where the next run finds them.
+    """
+    urls, stored = FR.lookup_urls(read_table(spark, tables_dir, "smoothie_picks")), read_table(spark, tables_dir, "fruit_responses")
+    return top_up_responses(spark, urls, stored, answers_path or fresh_path(spark, "answers"))
+
+
+def suggest_next_fruit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per set of fruits picked so far: the fruit that written orders most often hold besides."""
+    return O.next_fruits(_orders(spark, tables_dir), read_table(spark, tables_dir, "smoothie_picks"))
 
 
 def write_smoothie_orders(spark: SparkSession, tables_dir: str, orders_path: str, rejects_path: str) -> tuple[bool, bool]:
@@ -130,7 +146,6 @@ def write_smoothie_orders(spark: SparkSession, tables_dir: str, orders_path: str
     from pyspark.sql import functions as F
 
     from reconcilia.sinks.append import write_orders
-    from reconcilia.sinks.files import stage
 
     checked = stage(spark, O.check_selections(*_tables(spark, tables_dir)), "selection-checks")
     orders = checked.where(F.col("valid") & F.col("submitted")).select("order_id", "ingredients", "name_on_order")

@@ -30,7 +30,16 @@ ranked AS (
     CASE WHEN status = 200 THEN 0 ELSE 1 END, body ASC NULLS LAST, error ASC NULLS LAST) AS rk
   FROM fruit_responses
 ),
-latest AS (SELECT url, fetched_at, status, body, error FROM ranked WHERE rk = 1)
+latest AS (SELECT url, fetched_at, status, body, error FROM ranked WHERE rk = 1),
+held AS (SELECT DISTINCT order_id, FRUIT_NAME AS n FROM wpicks),
+ones AS (SELECT order_id, n AS fruit_1 FROM held),
+twos AS (SELECT a.*, b.n AS fruit_2 FROM ones a JOIN held b ON a.order_id = b.order_id AND b.n > a.fruit_1),
+threes AS (SELECT a.*, b.n AS fruit_3 FROM twos a JOIN held b ON a.order_id = b.order_id AND b.n > a.fruit_2),
+fours AS (SELECT a.*, b.n AS fruit_4 FROM threes a JOIN held b ON a.order_id = b.order_id AND b.n > a.fruit_3),
+baskets AS (
+  SELECT *, NULL AS fruit_2, NULL AS fruit_3, NULL AS fruit_4 FROM ones
+  UNION ALL SELECT *, NULL, NULL FROM twos UNION ALL SELECT *, NULL FROM threes UNION ALL SELECT * FROM fours
+)
 """
 
 ORDERS_FINAL = {
@@ -51,6 +60,16 @@ ORDERS_FINAL = {
         "JOIN (SELECT DISTINCT order_id, FRUIT_NAME FROM wpicks) b "
         "ON a.order_id = b.order_id AND a.FRUIT_NAME COLLATE \"binary\" < b.FRUIT_NAME COLLATE \"binary\" GROUP BY 1, 2"
     ),
+    # Every order's names are combined with themselves, one position of the basket after the other.
+    "suggest_next_fruit": (
+        "SELECT fruit_1, fruit_2, fruit_3, fruit_4, n_orders, suggestion, n_with AS n_with_suggestion FROM ("
+        "SELECT b.* EXCLUDE (order_id), s.n AS suggestion, count(*) AS n_with, any_value(t.n_orders) AS n_orders, "
+        "row_number() OVER (PARTITION BY b.fruit_1, b.fruit_2, b.fruit_3, b.fruit_4 ORDER BY count(*) DESC, s.n) AS place "
+        "FROM baskets b JOIN held s ON s.order_id = b.order_id AND s.n NOT IN (b.fruit_1, coalesce(b.fruit_2, ''), coalesce(b.fruit_3, ''), coalesce(b.fruit_4, '')) "
+        "JOIN (SELECT fruit_1, fruit_2, fruit_3, fruit_4, count(*) AS n_orders FROM baskets GROUP BY ALL) t "
+        "ON t.fruit_1 = b.fruit_1 AND t.fruit_2 IS NOT DISTINCT FROM b.fruit_2 AND t.fruit_3 IS NOT DISTINCT FROM b.fruit_3 "
+        "AND t.fruit_4 IS NOT DISTINCT FROM b.fruit_4 GROUP BY b.fruit_1, b.fruit_2, b.fruit_3, b.fruit_4, s.n) WHERE place = 1"
+    ),
     "orders_per_day": (
         "SELECT CAST(r.requested_at AT TIME ZONE 'UTC' AS DATE) AS order_date, count(DISTINCT w.order_id) AS n_orders, "
         "count(p.order_id) AS n_items FROM written w JOIN req r ON r.order_id = w.order_id "
