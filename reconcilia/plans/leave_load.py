@@ -243,8 +243,9 @@ def decision_table(
 
     Validated rows also carry ``_covered``, the stored periods they cover
     (null for rows rejected by validation)."""
-    status = clashed.select(*PERIOD_KEY, "_n_clashes", "_n_partial", "_covered")
     known = lookup.select(F.col("_lookup_email").alias("emailInput"), F.lit(True).alias("_known")).distinct()
+    # Employees are looked up for validated rows only, a few per email and year; all rows meet again on the whole period.
+    status = clashed.join(known, "emailInput", "left").select(*PERIOD_KEY, "_n_clashes", "_n_partial", "_covered", "_known")
     outcome = F.coalesce(
         F.col("reason_code"),
         F.when(F.col("_n_partial") > 0, F.lit(HISTORY_CONFLICT)),
@@ -254,7 +255,6 @@ def decision_table(
     )
     return (
         validation.join(status, PERIOD_KEY, "left")
-        .join(known, "emailInput", "left")
         .select("source_file", "source_row", *CANDIDATE_COLUMNS, outcome.alias("outcome"), "_covered")
     )
 

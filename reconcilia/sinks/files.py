@@ -8,10 +8,16 @@ its own version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reconcilia.session import fresh_path
 
+T = TypeVar("T")
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as an object of it."""
@@ -44,6 +50,13 @@ def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def count_while(df: DataFrame, write: Callable[[DataFrame], T]) -> tuple[T, int]:
+    """What ``write(df)`` returns, and the number of rows it wrote, counted as they passed."""
+    seen = Observation()
+    written = write(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return written, seen.get["n"]
+
+
 def write_version(df: DataFrame, table_dir: str, version: str) -> str:
     """Write one version of a versioned table; rewriting the same version replaces it."""
     path = f"{table_dir.rstrip('/')}/{version}"
