@@ -1,10 +1,11 @@
 """Log-probability of whole texts under a context-mixing language model.
 
-Words are spelled bit by bit: predictors for several hashed contexts (the last
-bytes of the word) are mixed by logistic weights, chosen by how many contexts are known and refined online, word after word.
-The spelling is mixed with the word's share of the corpus and of texts of its kind.  All
-corpus counts stay in tables: words travel to the task that counts them, and their counts back
-to the documents that use them.
+Every word of a text is predicted bit by bit: predictors for hashed contexts (the words before it) are
+mixed with the word's price without context, under logistic weights that are chosen by how much each
+context has seen and refined online (``word_contexts``).  That price mixes the word's share of the corpus,
+its share of texts of its kind, and its spelling, for which the same kind of mixing works on the last bytes.
+All corpus counts stay in tables: words and contexts travel to the task that counts them, and their counts
+back to the documents that use them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reconcilia.llm.common import Scratch
 from reconcilia.llm.packing import key_rows, pack, packed_documents, unpack
+from reconcilia.llm.word_contexts import CLASS_BITS, answers, context_gains, context_keys, distinct_keys, joined_answers, key_requests, prior_odds, word_classes
 from reconcilia.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -178,17 +180,22 @@ def _kinds(docs: DataFrame) -> np.ndarray:
     return cluster(np.vstack([c for c, _ in parts]), np.concatenate([n for _, n in parts]), KINDS)[0]
 
 
-def _chunk_words(texts: list[bytes], buckets: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Distinct words of one chunk of documents by bucket, in sorted order; for every token its word's place among them; tokens of each text."""
+def _checksums(words: list[bytes]) -> np.ndarray:
+    return np.array([zlib.crc32(w) for w in words], np.int64)
+
+
+def _chunk_words(texts: list[bytes], buckets: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of one chunk of documents by bucket, in sorted order; for every token its word's place among them and its checksum; tokens of each text."""
     listed = [text_words(t) for t in texts]
     codes, words = pd.factorize(np.array([*chain.from_iterable(listed)], object))
     order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
-    bucket = np.array([zlib.crc32(w) % buckets for w in words], np.int64)
+    checks = _checksums(words)
+    bucket = checks % buckets
     order = order[np.argsort(bucket[order], kind="stable")]
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return [words[order[i:j]].tolist() for i, j in zip(cuts[:-1], cuts[1:])], place[codes], np.array([len(x) for x in listed])
+    return [words[order[i:j]].tolist() for i, j in zip(cuts[:-1], cuts[1:])], place[codes], checks[codes], np.array([len(x) for x in listed])
 
 
 def _kind(text: bytes, centres: np.ndarray) -> int:
@@ -199,33 +206,40 @@ def _gather(centres: np.ndarray, buckets: int):
     def work(frame: pd.DataFrame) -> pd.DataFrame:
         parts = [unpack(d) for d in frame["data"]]
         texts = [t for _, _, own in parts for t in own]
-        by_bucket, at, size = _chunk_words(texts, buckets)
+        by_bucket, at, checks, size = _chunk_words(texts, buckets)
         ends = np.cumsum([len(words) for words in by_bucket])
         trains = np.repeat(np.concatenate([p[1] for p in parts]).astype(bool), size)
         kind = np.repeat([_kind(t, centres) for t in texts], size)
         counts = np.bincount((kind * ends[-1] + at)[trains], minlength=len(centres) * ends[-1]).reshape(len(centres), -1)
         chunk = int(frame["key"].iloc[0])
         rows = [(b, pack(chunk, b" ".join(words), own)) for b, (words, own) in enumerate(zip(by_bucket, np.split(counts, ends[:-1], axis=1))) if words]
+        # Contexts have buckets of their own, numbered after those of words.
+        rows += [(buckets + b, data) for b, data in key_requests(chunk, context_keys(checks, size), buckets, trains)]
         return pd.DataFrame(rows, columns=["key", "data"])
 
     return work
 
 
-def _count(frame: pd.DataFrame) -> pd.DataFrame:
-    """One row per bucket: its distinct words with their counts by kind, and where each chunk's words are among them."""
-    parts = [unpack(d) for d in frame["data"]]
-    listed = [p[1].split(b" ") for p in parts]
-    words = sorted(set().union(*listed))
-    where = {w: i for i, w in enumerate(words)}
-    total = np.zeros((len(parts[0][2]), len(words)), np.int64)
-    places = []
-    for (chunk, _, counts), own in zip(parts, listed):
-        at = np.array([where[w] for w in own])
-        total[:, at] += counts
-        places.append((chunk, at.astype(np.int32)))
-    seen = total.sum(axis=0)
-    stats = [seen.sum(), (seen > 0).sum(), (seen == 1).sum(), *total.sum(axis=1)]
-    return pd.DataFrame({"key": [int(frame["key"].iloc[0])], "words": [pack(b" ".join(words), total)], "places": [pack(places)], "stats": [np.array(stats, np.int64)]})
+def _count(buckets: int):
+    def work(frame: pd.DataFrame) -> pd.DataFrame:
+        """One row per bucket: its distinct words with their counts by kind, and where each chunk's words are among them; or its contexts' answers."""
+        key, parts = int(frame["key"].iloc[0]), [unpack(d) for d in frame["data"]]
+        if key >= buckets:
+            return pd.DataFrame({"key": [key], "words": [None], "places": [pack(answers(key - buckets, parts))], "stats": [None]})
+        listed = [p[1].split(b" ") for p in parts]
+        words = sorted(set().union(*listed))
+        where = {w: i for i, w in enumerate(words)}
+        total = np.zeros((len(parts[0][2]), len(words)), np.int64)
+        places = []
+        for (chunk, _, counts), own in zip(parts, listed):
+            at = np.array([where[w] for w in own])
+            total[:, at] += counts
+            places.append((chunk, at.astype(np.int32)))
+        seen = total.sum(axis=0)
+        stats = [seen.sum(), (seen > 0).sum(), (seen == 1).sum(), *total.sum(axis=1)]
+        return pd.DataFrame({"key": [key], "words": [pack(b" ".join(words), total)], "places": [pack(places)], "stats": [np.array(stats, np.int64)]})
+
+    return work
 
 
 def _words(data: bytes) -> tuple[list[bytes], np.ndarray]:
@@ -289,6 +303,20 @@ def mixture_cells(counts: np.ndarray, spelled: np.ndarray, kinds: np.ndarray, to
     return np.concatenate([np.bincount(cell, w, len(kinds) * SPELLING_CELLS * SHARE_CELLS) for w in (n, *(p * n))])
 
 
+def class_shares(words: list[bytes], counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    """Training tokens of each class of words by kind of text, and the summed spelling of its training words."""
+    classes, seen = word_classes(_checksums(words)), counts.sum(axis=0) > 0
+    return np.concatenate([np.bincount(classes, w, 1 << CLASS_BITS) for w in (*counts, seen * 10.0**spelled)])
+
+
+def class_odds(shares: np.ndarray, kinds: np.ndarray, total: int, weights: np.ndarray) -> np.ndarray:
+    """Log-odds of the bits of a class without context, by kind of text: what the prices of its words add up to."""
+    *counts, spelled = shares.reshape(len(kinds) + 1, -1)
+    spelled = spelled + max(1 - spelled.sum(), 0) / len(spelled)  # new words are spread over all classes
+    every = sum(counts) / max(total, 1)
+    return np.stack([prior_odds(w[0] * c / n + w[1] * every + w[2] * spelled) for w, c, n in zip(weights, counts, kinds)])
+
+
 def mixture(cells: np.ndarray, kinds: int) -> np.ndarray:
     """For each kind, weights of the three predictions, by expectation maximisation over the grid."""
     out = np.tile([0.6, 0.3, 0.1], (kinds, 1))
@@ -310,7 +338,7 @@ def _spelled(speller: Speller, kinds: np.ndarray, total: int):
             for key, data, places in zip(*(c.to_pylist() for c in batch.columns)):
                 words, counts = _words(data)
                 spelled = speller.log10(words).astype(np.float32)
-                columns = [pa.array([key]), pa.array([pack(counts, spelled)], pa.binary()), pa.array([places], pa.binary()), pa.array([pack(mixture_cells(counts, spelled, kinds, total))], pa.binary())]
+                columns = [pa.array([key]), pa.array([pack(counts, spelled)], pa.binary()), pa.array([places], pa.binary()), pa.array([pack(np.r_[mixture_cells(counts, spelled, kinds, total), class_shares(words, counts, spelled)])], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "facts", "places", "cells"])
 
     return work
@@ -325,7 +353,15 @@ def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield key_rows(rows)
 
 
-def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.ndarray):
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Worker: the answers of a bucket of contexts, one row per chunk."""
+    for batch in batches:
+        for places in batch.column(0).to_pylist():
+            for row in unpack(places)[0]:
+                yield key_rows([row])
+
+
+def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.ndarray, odds: np.ndarray):
     """Worker: scores the documents of one chunk."""
     total, distinct, kinds = int(stats[0]), int(stats[1]), np.maximum(stats[3:], 1)
 
@@ -335,8 +371,10 @@ def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.nd
         facts = dict(p for p in parts if len(p) == 2)
         if not texts:
             return pd.DataFrame({"uid": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})
-        uid, own = np.concatenate([p[0] for p in texts]), [t for p in texts for t in p[2]]
-        by_bucket, at, size = _chunk_words(own, buckets)
+        uid, trains = (np.concatenate([p[i] for p in texts]) for i in (0, 1))
+        order, own = np.argsort(uid, kind="stable"), [t for p in texts for t in p[2]]
+        uid, trains, own = uid[order], trains[order].astype(bool), [own[i] for i in order]  # the same order in every run
+        by_bucket, at, checks, size = _chunk_words(own, buckets)
         used = [b for b in range(buckets) if by_bucket[b]]
         counts = np.concatenate([facts[b][0] for b in used], axis=1)
         spelled = 10.0 ** np.concatenate([facts[b][1] for b in used]).astype(float)
@@ -344,7 +382,9 @@ def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.nd
         base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
         price = np.log10(weights[:, [0]] * counts / kinds[:, None] + weights[:, [1]] * seen / max(total, 1) + weights[:, [2]] * spelled + 1e-300)
         kind = np.repeat([_kind(t, centres) for t in own], size)
-        summed = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((seen[at] > 0).astype(np.int64), base[at], price[kind, at])]
+        places = distinct_keys(context_keys(checks, size), buckets)[1]
+        gain = context_gains(places, *joined_answers([p for p in parts if len(p) == 4]), word_classes(checks), kind, np.repeat(trains, size), odds)
+        summed = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((seen[at] > 0).astype(np.int64), base[at], price[kind, at] + gain)]
         # The kind of a text is part of its code.
         return pd.DataFrame({"uid": uid, "n_tokens": size, "n_known": summed[0], "base_score": summed[1], "score": summed[2] - np.log10(len(centres))})
 
@@ -356,7 +396,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
 
     Returns the key with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (a word-count model),
     ``score`` (both log10 probabilities) and ``bits_per_byte``.  Null texts are empty: one
-    token, the end.  Rows equal in key and text share their score.
+    token, the end.  Rows equal in key and text share their score.  The contexts of a training text's words
+    are counted without the word being predicted.  The weights of contexts are refined by each task over the
+    training texts of its chunk, so scores differ slightly with the number of shuffle partitions.
     """
     scratch = Scratch(spark, "language-model")
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -367,7 +409,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
     rows = "key long, data binary"
     texts = slim.mapInArrow(packed_documents(parts), rows)
     words = texts.groupBy("key").applyInPandas(_gather(centres, parts), rows)
-    counted = scratch.write(words.groupBy("key").applyInPandas(_count, "key long, words binary, places binary, stats array<long>"), "words")
+    counted = scratch.write(words.groupBy("key").applyInPandas(_count(parts), "key long, words binary, places binary, stats array<long>"), "words")
+    contexts, counted = counted.where("words is null"), counted.where("words is not null")
     stats = np.array(counted.select(F.posexplode("stats").alias("at", "n")).groupBy("at").agg(F.sum("n")).orderBy("at").toPandas().iloc[:, 1], np.int64)
     if not len(stats):
         stats = np.zeros(3 + len(centres), np.int64)
@@ -383,12 +426,15 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column, key: str =
         speller.weights = mean.iloc[:, 1].to_numpy().reshape(speller.weights.shape)
     spelled = counted.select("key", "words", "places").mapInArrow(_spelled(speller, np.maximum(stats[3:], 1), int(stats[0])), "key long, facts binary, places binary, cells binary")
     spelled = scratch.write(spelled, "spelled")
-    scratch.drop("words")
-    cells = spelled.select((F.col("key") % 64).alias("key"), F.col("cells").alias("data")).groupBy("key").applyInPandas(_summed, rows).collect()
-    weights = mixture(sum(unpack(r["data"])[0] for r in cells) if cells else np.zeros(0), len(centres))
-    facts = spelled.select("key", "facts", "places").mapInArrow(_dealt, rows)
-    scored = texts.union(facts).groupBy("key").applyInPandas(_scored(centres, parts, stats, weights), "uid long, n_tokens long, n_known long, base_score double, score double")
+    cells = spelled.select((F.col("key") % 64).alias("key"), F.col("cells").alias("data")).groupBy("key").applyInPandas(_summed, rows).groupBy("key").applyInPandas(_summed, rows).collect()
+    summed, kinds = unpack(cells[0]["data"])[0] if cells else np.zeros((5 * len(centres) + 1) << CLASS_BITS), len(centres)
+    cut = len(summed) - ((kinds + 1) << CLASS_BITS)
+    weights = mixture(summed[:cut], kinds)
+    odds = class_odds(summed[cut:], np.maximum(stats[3:], 1), int(stats[0]), weights)
+    facts = spelled.select("key", "facts", "places").mapInArrow(_dealt, rows).union(contexts.select("places").mapInArrow(_answered, rows))
+    scored = texts.union(facts).groupBy("key").applyInPandas(_scored(centres, parts, stats, weights, odds), "uid long, n_tokens long, n_known long, base_score double, score double")
     scored = scratch.write(scored.dropDuplicates(["uid"]), "scored")
+    scratch.drop("words", "spelled")
     named = docs.select(F.col(key).alias(key), uid.alias("uid"), F.octet_length(body).alias("size"))
     bits = -F.col("score") / float(np.log10(2)) / F.greatest(F.col("size"), F.lit(1))
     return named.join(scored, "uid").select(key, "n_tokens", "n_known", F.lit(int(stats[0])).alias("train_tokens"), "base_score", "score", bits.alias("bits_per_byte"))
