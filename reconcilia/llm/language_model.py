@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reconcilia.llm.common import Scratch
 from reconcilia.llm.packing import key_rows, pack, packed_documents, unpack
-from reconcilia.llm.word_contexts import CLASS_BITS, answers, context_gains, context_keys, distinct_keys, joined_answers, key_requests, prior_odds, word_classes
+from reconcilia.llm.word_contexts import CLASS_BITS, answers, context_gains, context_keys, joined_answers, key_places, key_requests, prior_odds, word_classes
 from reconcilia.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -382,7 +382,7 @@ def _scored(centres: np.ndarray, buckets: int, stats: np.ndarray, weights: np.nd
         base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
         price = np.log10(weights[:, [0]] * counts / kinds[:, None] + weights[:, [1]] * seen / max(total, 1) + weights[:, [2]] * spelled + 1e-300)
         kind = np.repeat([_kind(t, centres) for t in own], size)
-        places = distinct_keys(context_keys(checks, size), buckets)[1]
+        places = key_places(context_keys(checks, size))
         gain = context_gains(places, *joined_answers([p for p in parts if len(p) == 4]), word_classes(checks), kind, np.repeat(trains, size), odds)
         summed = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((seen[at] > 0).astype(np.int64), base[at], price[kind, at] + gain)]
         # The kind of a text is part of its code.
