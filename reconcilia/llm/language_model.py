@@ -213,6 +213,7 @@ def _gather(centres: np.ndarray, buckets: int):
         counts = np.bincount((kind * ends[-1] + at)[trains], minlength=len(centres) * ends[-1]).reshape(len(centres), -1)
         chunk = int(frame["key"].iloc[0])
         rows = [(b, pack(chunk, b" ".join(words), own)) for b, (words, own) in enumerate(zip(by_bucket, np.split(counts, ends[:-1], axis=1))) if words]
+        del parts, texts, by_bucket, at, kind, counts
         # Contexts have buckets of their own, numbered after those of words.
         rows += [(buckets + b, data) for b, data in key_requests(chunk, context_keys(checks, size), buckets, trains)]
         return pd.DataFrame(rows, columns=["key", "data"])
