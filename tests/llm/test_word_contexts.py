@@ -88,3 +88,12 @@ def test_word_order_and_repeats_count(spark):
     scored = language_model.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000)
     score = {r.doc_id: r.score for r in scored.collect()}
     assert score[1000] > score[1001] + 30 and score[1002] < 0  # log10: the copy is far likelier than its words in another order
+
+
+def test_chunks_follow_the_size_of_the_texts(spark, monkeypatch):
+    chunks, packed = [], language_model.packed_documents
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 100, raising=False)
+    monkeypatch.setattr(language_model, "packed_documents", lambda n: chunks.append(n) or packed(n))
+    docs = spark.createDataFrame([(i, "one two three four " * 5) for i in range(20)], "doc_id long, text string")
+    assert language_model.score_texts(spark, docs, F.lit(True)).count() == 20
+    assert chunks == [19]  # 1900 bytes
