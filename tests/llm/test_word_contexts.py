@@ -97,3 +97,13 @@ def test_chunks_follow_the_size_of_the_texts(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "one two three four " * 5) for i in range(20)], "doc_id long, text string")
     assert language_model.score_texts(spark, docs, F.lit(True)).count() == 20
     assert chunks == [19]  # 1900 bytes
+
+
+def test_weights_are_learned_from_every_training_token(monkeypatch):
+    n, learned = 200_000, []
+    monkeypatch.setattr(Mixer, "learn", lambda self, inputs, gate: learned.append(gate.shape[-1] // word_contexts.CLASS_BITS))
+    paths = np.full((word_contexts.CLASS_BITS + 1, 1), 5, np.uint8)
+    places, trains = np.zeros((word_contexts.CONTEXTS, n), int), np.arange(n) % 5 > 0
+    odds = word_contexts.prior_odds(np.ones(1 << CLASS_BITS))[None]
+    word_contexts.context_gains(places, np.array([0]), paths, np.zeros(n, int), np.zeros(n, int), trains, odds)
+    assert sum(learned) == trains.sum()
