@@ -107,3 +107,12 @@ def test_hot_key_work_is_bounded_by_its_start_days(spark):
     flagged = overlap_reasons(rows, "k", "s", "e")
     assert flagged.where((F.col("k") == "hot") & F.col("reason").isNull()).count() == 0
     assert flagged.where(F.col("k") != "hot").where(F.col("reason").isNotNull()).count() == 0
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=periods)
+def test_counts_are_the_same_for_keys_with_few_and_with_many_rows(spark, rows):
+    counts = lambda few: {(r.k, r.s, r.e): (r.n_overlapping, r.n_within, r.n_containing) for r in overlap_counts(_frame(spark, rows, 2), "k", "s", "e", few=few).collect()}
+    expected = {row: found[1:] for row, found in _brute(rows).items()}
+    assert counts(8) == expected
+    assert counts(0) == expected
