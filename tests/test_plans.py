@@ -1,12 +1,14 @@
 """Plan shape of every batch job: no Cartesian products, no nested-loop joins,
 no window over an unpartitioned frame, filters and pruning reaching the scans."""
 
+import datetime as dt
 import inspect
 import re
 
 import pytest
 
 from reconcilia.jobs import audit, leave, orders
+from reconcilia.plans.leave_upload import SHEET_COLUMNS, dedup_periods, typed_upload, validation_outcomes
 
 JOBS = {
     name: getattr(mod, name)
@@ -52,3 +54,22 @@ def test_history_reads_only_key_columns_of_balances(static_plans):
     assert scans
     assert all("daysPeriod" not in line and "createdAt" not in line for line in scans)
     assert any("IsNotNull(employeeId)" in line for line in scans)
+
+
+SHEET = "source_file string, source_row long, file_modified_at timestamp, " + ", ".join(f"`{c}` string" for c in SHEET_COLUMNS)
+
+
+def _sheet(spark, files=("a.xlsx", "b.xlsx")):
+    """Made-up workbooks with the same two rows each."""
+    at = dt.datetime(2024, 5, 1)
+    cells = [("ana@x.example", "2024-01-01", "2024-12-31", "20", "5", "15", "1"), ("leo@x.example", "2024-02-01", "2024-01-01", "9", "0", "9", "0")]
+    return spark.createDataFrame([(f, n, at, *c) for f in files for n, c in enumerate(cells, 2)], SHEET)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_shuffles_rows_twice_and_their_starts_three_times(spark):
+    typed = typed_upload(_sheet(spark))
+    assert _plan(validation_outcomes(dedup_periods(typed), typed)).count("Exchange hashpartitioning") <= 5
