@@ -8,6 +8,7 @@ import re
 import pytest
 
 from reconcilia.jobs import audit, leave, orders
+from reconcilia.plans.leave_load import COVERED, decision_table
 from reconcilia.plans.leave_upload import SHEET_COLUMNS, dedup_periods, typed_upload, validation_outcomes
 
 JOBS = {
@@ -73,3 +74,11 @@ def _plan(df):
 def test_validation_shuffles_rows_twice_and_their_starts_three_times(spark):
     typed = typed_upload(_sheet(spark))
     assert _plan(validation_outcomes(dedup_periods(typed), typed)).count("Exchange hashpartitioning") <= 5
+
+
+def test_rejected_rows_are_not_joined_again_for_their_decision(spark):
+    validation = spark.createDataFrame([], "source_file string, source_row long, emailInput string, dateInit date, dateEnd date, daysPeriod int, daysTaken int, daysAvailable int, state int, reason_code string")
+    clashed = validation.drop("reason_code").selectExpr("*", "0L _n_clashes", "0L _n_partial", f"cast(array() as {COVERED}) _covered")
+    lookup = spark.createDataFrame([], "employeeId long, _lookup_email string")
+    plan = decision_table(validation, clashed, lookup)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join") == 1
