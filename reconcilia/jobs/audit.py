@@ -86,6 +86,7 @@ def raw_reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "leave_balances"),
         read_table(spark, tables_dir, "employees"),
         default_as_of(raw),
+        lambda df, label: stage(spark, df, label) if label == "validation" else df,
     )
     return A.raw_rejects(raw, typed, load.decisions)
 

@@ -8,8 +8,12 @@ import re
 import pytest
 
 from reconcilia.jobs import audit, leave, orders
+from reconcilia.jobs.audit import raw_reject_rows
 from reconcilia.plans.leave_load import COVERED, decision_table
 from reconcilia.plans.leave_upload import SHEET_COLUMNS, dedup_periods, typed_upload, validation_outcomes
+from reconcilia.session import work_dir
+from reconcilia.sinks.files import list_children
+from reconcilia.sinks.leave_apply import apply_load
 
 JOBS = {
     name: getattr(mod, name)
@@ -82,3 +86,17 @@ def test_rejected_rows_are_not_joined_again_for_their_decision(spark):
     lookup = spark.createDataFrame([], "employeeId long, _lookup_email string")
     plan = decision_table(validation, clashed, lookup)._jdf.queryExecution().analyzed().toString()
     assert plan.count("Join") == 1
+
+
+def test_a_load_stores_its_validation(spark, tmp_path):
+    balances = spark.createDataFrame([], "employeeId long, dateInit date, dateEnd date, daysPeriod long, daysTaken long, daysAvailable long, state int, createdAt timestamp, updatedAt timestamp")
+    employees = spark.createDataFrame([(1, "ana@x.example")], "employeeId long, email string")
+    stored = lambda: {n for n in list_children(spark, work_dir(spark)) if n.startswith("validation-")}
+    before = stored()
+    result = apply_load(spark, _sheet(spark), balances, employees, str(tmp_path / "balances"))
+    assert (result.accepted, result.rejected) == (1, 1)
+    assert len(stored() - before) == 1
+    for name, rows in {"leave_uploads": _sheet(spark), "leave_balances": balances, "employees": employees}.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert raw_reject_rows(spark, str(tmp_path)).count() == 2
+    assert len(stored() - before) == 2
