@@ -10,6 +10,7 @@ import pytest
 from reconcilia.jobs import audit, leave, orders
 from reconcilia.jobs.audit import raw_reject_rows
 from reconcilia.plans.leave_load import COVERED, decision_table
+from reconcilia.plans.leave_repair import repeated_workbooks
 from reconcilia.plans.leave_upload import SHEET_COLUMNS, dedup_periods, typed_upload, validation_outcomes
 from reconcilia.session import work_dir
 from reconcilia.sinks.files import list_children
@@ -100,3 +101,9 @@ def test_a_load_stores_its_validation(spark, tmp_path):
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert raw_reject_rows(spark, str(tmp_path)).count() == 2
     assert len(stored() - before) == 2
+
+
+def test_sheet_rows_are_digested_once_to_find_repeated_workbooks(spark):
+    found = repeated_workbooks(_sheet(spark))
+    assert "sha2" not in _plan(found)
+    assert [tuple(r) for r in found.select("source_file", "earlier_file", "n_shared").collect()] == [("b.xlsx", "a.xlsx", 2)]
