@@ -107,3 +107,19 @@ def test_weights_are_learned_from_every_training_token(monkeypatch):
     odds = word_contexts.prior_odds(np.ones(1 << CLASS_BITS))[None]
     word_contexts.context_gains(places, np.array([0]), paths, np.zeros(n, int), np.zeros(n, int), trains, odds)
     assert sum(learned) == trains.sum()
+
+
+def test_repeated_words_of_a_chunk_are_held_once():
+    import tracemalloc
+
+    from reconcilia.llm.language_model import _chunk_words
+
+    texts = [b"one Two three " * 400] * 200
+    tracemalloc.start()
+    by_bucket, at, _, size = _chunk_words(texts, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words = [w for own in by_bucket for w in own]
+    assert sorted(words) == [b"", b"one", b"three", b"two"]
+    assert [words[i] for i in at[:4]] == [b"one", b"two", b"three", b"one"] and size.tolist() == [1201] * 200
+    assert peak < 40 * len(at)
